@@ -31,6 +31,12 @@ def _present(df: DataFrame, c: str) -> Column:
     return ok & ~F.isnan(_q(c)) if t in ("double", "float") else ok
 
 
+def type_name(t: T.DataType) -> str:
+    """Spark's short type name; timestamps with and without a zone both read 'timestamp'."""
+    name = t.simpleString()
+    return "timestamp" if name == "timestamp_ntz" else name
+
+
 def _rows_of(items: list[Column]) -> Column:
     return F.explode(F.array(*items))
 
@@ -42,7 +48,7 @@ def table_overview(df: DataFrame) -> DataFrame:
     agg = df.agg(F.count(F.lit(1)).alias("_rows"),
                  *[F.count_if(_present(df, f.name)).alias(f"_nn{i}") for i, f in enumerate(fields)])
     items = [F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
-                      F.lit(f.dataType.simpleString()).alias("data_type"),
+                      F.lit(type_name(f.dataType)).alias("data_type"),
                       F.col(f"_nn{i}").cast("long").alias("non_null"))
              for i, f in enumerate(fields)]
     return agg.select(_rows_of(items).alias("r"), F.col("_rows").cast("long").alias("rows")).select(
@@ -77,7 +83,7 @@ def classify_columns(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     kinds = {f.name: column_kind(f) for f in fields}
     long = unpivot_values(df, [f.name for f in fields], value_type="string")
-    distinct = long.groupBy("column", "value").agg().groupBy("column").agg(
+    distinct = long.select("column", "value").distinct().groupBy("column").agg(
         F.count(F.lit(1)).alias("distinct_values"))
     meta = df.sparkSession.createDataFrame([(f.name, kinds[f.name], i) for i, f in enumerate(fields)],
                                            "column string, kind string, _pos int")
