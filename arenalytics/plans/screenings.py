@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import profile, relational
+import numpy as np
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.functions import array_to_vector
+
+from ..operators import models, prepare, profile, relational
 from ..sources.tables import read_table
 
 MEASURES = ["Pregnancies", "Glucose", "BloodPressure", "SkinThickness", "Insulin", "BMI",
@@ -22,6 +26,79 @@ def complete_checkups(spark: SparkSession, folder: str) -> DataFrame:
     return relational.drop_missing(checkups(spark, folder), MEASURES)
 
 
+def scaled_checkups(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete rows with each measure z-scored by its mean and population deviation."""
+    rows = complete_checkups(spark, folder)
+    params = prepare.scaler_params(rows, MEASURES)
+    return prepare.apply_scaler(rows, params).withColumn(
+        "y", F.when(F.col("Outcome") == 1, 1).otherwise(-1)).select("line_no", "Outcome", "y", *MEASURES)
+
+
+def linear_svm_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the squared-hinge linear SVM (C = 1) of screening outcome."""
+    w, b = models.squared_hinge_svm(scaled_checkups(spark, folder), MEASURES, "y", C=1.0)
+    return models.coefficient_table(spark, MEASURES, w, b)
+
+
+def out_of_fold_margins(rows: DataFrame, key: str, folds: int = 5) -> DataFrame:
+    """Each row's margin from a linear SVM fitted without its fold."""
+    rows = rows.withColumn("_fold", models.fold_of(key, folds)).persist()
+    parts = []
+    for k in range(folds):
+        fit_rows = rows.filter(F.col("_fold") != k)
+        w, b = models.squared_hinge_svm(fit_rows, MEASURES, "y", C=1.0)
+        margin = F.lit(float(b))
+        for f, wi in zip(MEASURES, w):
+            margin = margin + F.col(f) * F.lit(float(wi))
+        parts.append(rows.filter(F.col("_fold") == k).select(key, "Outcome", margin.alias("margin")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def calibrate_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    margins = out_of_fold_margins(scaled_checkups(spark, folder), "line_no", 5).persist()
+    a, b = models.platt_fit(margins, "margin", "Outcome")
+    return margins.select("line_no", "margin", models.platt_probability(F.col("margin"), a, b).alias("probability"))
+
+
+def sided_scaled_checkups(spark: SparkSession, folder: str) -> DataFrame:
+    sides = split_checkups_stratified_job(spark, folder)
+    return scaled_checkups(spark, folder).join(sides, "line_no", "inner")
+
+
+def rbf_svm_job(spark: SparkSession, folder: str, landmarks: int = 256) -> DataFrame:
+    """RBF-kernel SVM (C = 1) through Nyström features of hashed training landmarks."""
+    rows = sided_scaled_checkups(spark, folder).persist()
+    train = rows.filter(F.col("side") == "train")
+    var = train.select(F.explode(F.array(*[F.col(c) for c in MEASURES])).alias("v")).agg(
+        F.var_pop("v")).first()[0] or 1.0
+    gamma = 1.0 / (len(MEASURES) * var)
+    marks, proj = models.nystrom_map(models.hashed_landmarks(train, "line_no", MEASURES, landmarks), gamma)
+    mapped = models.nystrom_features(rows, MEASURES, marks, proj, gamma, keep=["line_no", "Outcome", "side"])
+    mapped = mapped.withColumn("features", array_to_vector("nys")).persist()
+    fit_rows = mapped.filter(F.col("side") == "train")
+    n = fit_rows.count()
+    svc = LinearSVC(featuresCol="features", labelCol="Outcome", regParam=1.0 / max(n, 1), maxIter=100,
+                    standardization=False, tol=1e-6)
+    model = svc.fit(fit_rows.withColumn("Outcome", F.col("Outcome").cast("double")))
+    scored = model.transform(mapped.filter(F.col("side") == "test"))
+    return scored.select("line_no", F.col("prediction").cast("int").alias("prediction"))
+
+
+def forest_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
+    """100-tree forest, floor(sqrt(8)) = 2 features per split, on unscaled measures."""
+    rows = complete_checkups(spark, folder).join(split_checkups_stratified_job(spark, folder), "line_no")
+    train = rows.filter(F.col("side") == "train")
+    k = str(int(np.floor(np.sqrt(len(MEASURES)))))
+    model = models.random_forest_classifier(train, MEASURES, "Outcome", trees=100, features_per_split=k)
+    scored = model.transform(models.assemble(rows.filter(F.col("side") == "test"), MEASURES))
+    p1 = models.positive_probability("probability")
+    return scored.select("line_no", F.when(p1 > 0.5, 1).otherwise(0).cast("int").alias("prediction"),
+                         p1.alias("prob_1"))
+
+
 def describe_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile.describe_numeric(checkups(spark, folder), DESCRIBED)
 
