@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import prepare, profile, relational, stats
+from ..operators.neighbors import knn_join, majority_vote, vote_sweep, weighted_vote
 from ..sources.tables import read_table
 
 CORRELATION_COLUMNS = ["daily_time_spent_on_site", "age", "area_income", "daily_internet_usage", "male",
@@ -93,6 +96,89 @@ COLUMN_SIZES_SQL = "\nUNION ALL\n".join(
 _AD_TYPES = {"line_no": "bigint", "daily_time_spent_on_site": "double", "age": "int", "area_income": "double",
              "daily_internet_usage": "double", "ad_topic_line": "string", "city": "string", "male": "int",
              "country": "string", "viewed_at": "timestamp", "clicked_on_ad": "int"}
+KNN_FEATURES = ["daily_time_spent_on_site", "age", "area_income", "daily_internet_usage", "male"]
+
+
+def knn_sides(spark: SparkSession, folder: str, features=KNN_FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Training and test visitors with all features present, z-scored by the training side."""
+    rows = relational.drop_missing(sided_ad_views(spark, folder), features)
+    train = rows.filter(F.col("side") == "train")
+    params = prepare.scaler_params(train, features)
+    scaled = prepare.apply_scaler(rows, params).select("line_no", "side", "clicked_on_ad", *features).persist()
+    return scaled.filter(F.col("side") == "train"), scaled.filter(F.col("side") == "test")
+
+
+def _neighbours(spark, folder, k):
+    train, test = knn_sides(spark, folder)
+    neigh = knn_join(test.withColumnRenamed("line_no", "q"), train.withColumnRenamed("line_no", "neighbour"),
+                     KNN_FEATURES, k, "q", "neighbour", payload=["clicked_on_ad"])
+    return neigh, test
+
+
+def knn_classify_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    neigh, _ = _neighbours(spark, folder, k)
+    return majority_vote(neigh, "q", "clicked_on_ad").select(
+        F.col("q").alias("line_no"), F.col("prediction").cast("int").alias("prediction"), "vote_share")
+
+
+def knn_classify_weighted_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    neigh, _ = _neighbours(spark, folder, k)
+    return weighted_vote(neigh, "q", "clicked_on_ad", 1).select(
+        F.col("q").alias("line_no"), F.col("prediction").cast("int").alias("prediction"),
+        F.col("prob_positive").alias("prob_click"))
+
+
+def knn_error_sweep_job(spark: SparkSession, folder: str, ks=tuple(range(1, 30))) -> DataFrame:
+    neigh, test = _neighbours(spark, folder, max(ks))
+    preds = vote_sweep(neigh, "q", "clicked_on_ad", ks)
+    truth = test.select(F.col("line_no").alias("q"), F.col("clicked_on_ad").alias("_y"))
+    return (preds.join(truth, "q", "inner").groupBy("k")
+            .agg(F.avg(F.when(F.col("prediction") != F.col("_y"), 1.0).otherwise(0.0)).alias("error"),
+                 F.count(F.lit(1)).alias("test_rows"))
+            .select(F.col("k").cast("int").alias("k"), "error", "test_rows").orderBy("k"))
+
+
+GRID_AXES = ["daily_time_spent_on_site", "daily_internet_usage"]
+
+
+def _mesh_size(start: float, stop: float, step: float) -> int:
+    """How many of start, start + step, ... lie below stop."""
+    n = max(0, math.ceil((stop - start) / step))
+    while n > 0 and start + step * (n - 1) >= stop:
+        n -= 1
+    while start + step * n < stop:
+        n += 1
+    return n
+
+
+def decision_grid(spark: SparkSession, train: DataFrame, x: str, y: str, label: str, key: str,
+                  step: float = 0.02, k: int = 5) -> DataFrame:
+    """Majority-vote class of the k nearest training rows at every mesh point.
+
+    The mesh spans min − 1 to max + 1 on both (already scaled) axes; points are
+    generated by ``range`` on the executors, never on the driver.
+    """
+    r = train.agg(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")).first()
+    nx, ny = _mesh_size(r["x0"] - 1, r["x1"] + 1, step), _mesh_size(r["y0"] - 1, r["y1"] + 1, step)
+    points = spark.range(nx * ny).select(
+        (F.col("id") / F.lit(ny)).cast("long").cast("int").alias("i"), F.pmod(F.col("id"), F.lit(ny)).cast("int").alias("j"),
+        F.col("id").alias("_pid"))
+    points = points.select("i", "j", "_pid", (F.lit(r["x0"] - 1) + F.lit(step) * F.col("i")).alias(x),
+                           (F.lit(r["y0"] - 1) + F.lit(step) * F.col("j")).alias(y))
+    neigh = knn_join(points, train.withColumnRenamed(key, "_n"), [x, y], k, "_pid", "_n", payload=[label])
+    votes = majority_vote(neigh, "_pid", label)
+    return points.join(votes, "_pid", "inner").select(
+        "i", "j", F.col(x).alias("x"), F.col(y).alias("y"), F.col("prediction").cast("int").alias("prediction"))
+
+
+def decision_grid_job(spark: SparkSession, folder: str) -> DataFrame:
+    rows = relational.drop_missing(sided_ad_views(spark, folder), GRID_AXES)
+    train = rows.filter(F.col("side") == "train")
+    params = prepare.scaler_params(train, GRID_AXES)
+    scaled = prepare.apply_scaler(train, params).select("line_no", "clicked_on_ad", *GRID_AXES)
+    return decision_grid(spark, scaled, GRID_AXES[0], GRID_AXES[1], "clicked_on_ad", "line_no")
+
+
 TABLE_OVERVIEW_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", {i + 1} AS position, '{_AD_TYPES[c]}' AS data_type, "
     f"count(*) - {_missing(c)} AS non_null, count(*) AS rows, {len(_AD_COLS)} AS columns FROM ad_views"

@@ -99,6 +99,15 @@ def forest_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
                          p1.alias("prob_1"))
 
 
+def knn_neighbours_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k nearest other rows of every complete, scaled screening row."""
+    from ..operators.neighbors import knn_join
+    rows = scaled_checkups(spark, folder)
+    neigh = knn_join(rows, rows.withColumnRenamed("line_no", "neighbour"), MEASURES, k, "line_no", "neighbour",
+                     exclude_self=True)
+    return neigh.select("line_no", "rank", "neighbour", "distance")
+
+
 def describe_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile.describe_numeric(checkups(spark, folder), DESCRIBED)
 
