@@ -108,6 +108,67 @@ def knn_neighbours_job(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     return neigh.select("line_no", "rank", "neighbour", "distance")
 
 
+def pca_project_job(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.reduce import pca_project
+    return pca_project(scaled_checkups(spark, folder), MEASURES, "line_no", 2)
+
+
+def explained_variance_job(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.reduce import explained_variance
+    return explained_variance(scaled_checkups(spark, folder), MEASURES, 2)
+
+
+def kernel_pca_job(spark: SparkSession, folder: str, kernels=("linear", "poly", "rbf", "sigmoid", "cosine")) -> DataFrame:
+    """Two-dimensional kernel PCA of the scaled rows under each kernel."""
+    from ..operators.reduce import kernel_pca
+    rows = scaled_checkups(spark, folder).persist()
+    out = None
+    for kind in kernels:
+        part = kernel_pca(rows, MEASURES, "line_no", kind, 2).select(
+            F.lit(kind).alias("kernel"), "line_no", "x1", "x2")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def kmeans_job(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    from ..operators.cluster import assign, kmeans
+    rows = scaled_checkups(spark, folder).persist()
+    centers, _ = kmeans(rows, MEASURES, k=k, seed=42)
+    return assign(rows, MEASURES, centers).select("line_no", "cluster", "distance")
+
+
+def choose_k_job(spark: SparkSession, folder: str, ks=tuple(range(2, 11))) -> DataFrame:
+    """Inertia and silhouette per k; ``best`` marks the smallest k with the top silhouette."""
+    from ..operators.cluster import assign, kmeans, silhouette
+    rows = scaled_checkups(spark, folder).persist()
+    out = []
+    for k in ks:
+        centers, inertia = kmeans(rows, MEASURES, k=k, seed=42, starts=1)
+        labelled = assign(rows, MEASURES, centers, dist=None).persist()
+        sil = silhouette(labelled, MEASURES, "cluster", "line_no").first()["silhouette"]
+        out.append((int(k), inertia, sil))
+        labelled.unpersist()
+    top = max((s for _, _, s in out if s is not None), default=None)
+    best_k = min((k for k, _, s in out if s is not None and s == top), default=None)
+    return spark.createDataFrame([(k, i, s, k == best_k) for k, i, s in out],
+                                 "k int, inertia double, silhouette double, best boolean")
+
+
+def silhouette_job(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.cluster import silhouette
+    return silhouette(scaled_checkups(spark, folder), MEASURES, "Outcome", "line_no")
+
+
+def calinski_harabasz_job(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.cluster import calinski_harabasz
+    return calinski_harabasz(scaled_checkups(spark, folder), MEASURES, "Outcome")
+
+
+def davies_bouldin_job(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.cluster import davies_bouldin
+    return davies_bouldin(scaled_checkups(spark, folder), MEASURES, "Outcome")
+
+
 def describe_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile.describe_numeric(checkups(spark, folder), DESCRIBED)
 
