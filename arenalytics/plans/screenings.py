@@ -196,3 +196,100 @@ r AS (SELECT *, row_number() OVER (PARTITION BY Outcome ORDER BY h, line_no) AS
              count(*) OVER (PARTITION BY Outcome) AS n FROM h)
 SELECT line_no, CASE WHEN rk <= floor(0.2 * n + 0.5) THEN 'test' ELSE 'train' END AS side FROM r
 """
+
+
+SCREENING_MODELS = ("knn", "logreg", "svm")
+
+
+def classify_checkups(spark: SparkSession, folder: str, side_folder: str | None = None) -> DataFrame:
+    """k-NN, logistic and calibrated linear SVM after fences, a stratified split and scaling.
+
+    ROC points and confusion matrices per model are written under ``side_folder``.
+    """
+    from ..operators import evaluate
+    from ..operators.neighbors import knn_join, majority_vote
+    rows = prepare.iqr_filter_joint(complete_checkups(spark, folder), MEASURES, 1.5)
+    sides = relational.split_stratified(rows.select("line_no", "Outcome"), "line_no", "Outcome", 0.2, 42)
+    rows = rows.join(sides.select("line_no", "side"), "line_no")
+    train = rows.filter(F.col("side") == "train")
+    params = prepare.scaler_params(train, MEASURES)
+    scaled = prepare.apply_scaler(rows, params).withColumn(
+        "y", F.when(F.col("Outcome") == 1, 1).otherwise(-1)).persist()
+    tr, te = scaled.filter(F.col("side") == "train"), scaled.filter(F.col("side") == "test")
+    scored = {}
+    neigh = knn_join(te, tr.withColumnRenamed("line_no", "_n"), MEASURES, 5, "line_no", "_n", payload=["Outcome"])
+    votes = neigh.groupBy("line_no").agg(F.avg(F.col("Outcome").cast("double")).alias("score"))
+    knn_pred = majority_vote(neigh, "line_no", "Outcome").select("line_no", "prediction")
+    scored["knn"] = knn_pred.join(votes, "line_no")
+    lr = models.logistic_regression(tr, MEASURES, "Outcome", C=1.0)
+    s = lr.transform(models.assemble(te, MEASURES))
+    scored["logreg"] = s.select("line_no", F.col("prediction").cast("int").alias("prediction"),
+                                models.positive_probability("probability").alias("score"))
+    w, b = models.squared_hinge_svm(tr, MEASURES, "y", C=1.0)
+    margins = out_of_fold_margins(tr, "line_no", 5)
+    a_, b_ = models.platt_fit(margins, "margin", "Outcome")
+    m = F.lit(float(b))
+    for f, wi in zip(MEASURES, w):
+        m = m + F.col(f) * F.lit(float(wi))
+    scored["svm"] = te.select("line_no", F.when(m > 0, 1).otherwise(0).alias("prediction"),
+                              models.platt_probability(m, a_, b_).alias("score"))
+    truth = te.select("line_no", F.col("Outcome").alias("label"))
+    out = []
+    for name in SCREENING_MODELS:
+        j = scored[name].join(truth, "line_no").persist()
+        bm = evaluate.binary_metrics(j).first()
+        auc = evaluate.roc_auc(j, "label", "score").first()["auc"]
+        out.append((name, bm["rows"], bm["accuracy"], bm["precision"], bm["recall"], bm["f1"], auc))
+        if side_folder:
+            evaluate.roc_curve(j, "label", "score").write.parquet(f"{side_folder}/roc/{name}")
+            evaluate.confusion_matrix(j).write.parquet(f"{side_folder}/confusion/{name}")
+    return spark.createDataFrame(out, "model string, test_rows bigint, accuracy double, precision double, "
+                                      "recall double, f1 double, roc_auc double")
+
+
+def classify_checkups_job(spark: SparkSession, folder: str) -> DataFrame:
+    from ..session import fresh_folder
+    return classify_checkups(spark, folder, fresh_folder(spark, "classify-checkups"))
+
+
+def project_screenings(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Fenced, scaled rows projected linearly and by RBF kernel PCA; the linear
+    projector (axes and means) is stored as a table."""
+    from ..operators.reduce import kernel_pca, pca_fit, project
+    rows = prepare.iqr_filter_sequential(complete_checkups(spark, folder), MEASURES, 1.5)
+    params = prepare.scaler_params(rows, MEASURES)
+    scaled = prepare.apply_scaler(rows, params).select("line_no", *MEASURES).persist()
+    V, _, means = pca_fit(scaled, MEASURES, k=2)
+    lin = project(scaled, MEASURES, V, means, ["x", "y"], ["line_no"]).withColumn("method", F.lit("pca"))
+    ker = kernel_pca(scaled, MEASURES, "line_no", "rbf", 2).select(
+        "line_no", F.col("x1").alias("x"), F.col("x2").alias("y")).withColumn("method", F.lit("kernel_pca"))
+    if store_root:
+        spark.createDataFrame([(f, float(params[f][0]), float(params[f][1]), float(means[i]),
+                                float(V[i, 0]), float(V[i, 1])) for i, f in enumerate(MEASURES)],
+                              "feature string, scale_mean double, scale_sd double, centre double, "
+                              "axis1 double, axis2 double").write.parquet(store_root)
+    return lin.unionByName(ker).select("method", "line_no", "x", "y")
+
+
+def project_screenings_job(spark: SparkSession, folder: str) -> DataFrame:
+    from ..session import fresh_folder
+    return project_screenings(spark, folder, fresh_folder(spark, "projector"))
+
+
+def compare_projections_job(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """k-means silhouette on the raw scaled rows and on each two-dimensional projection."""
+    from ..operators.cluster import assign, kmeans, silhouette
+    from ..operators.reduce import kernel_pca, pca_project
+    rows = scaled_checkups(spark, folder).persist()
+    views = {
+        "raw": (rows, MEASURES),
+        "pca": (pca_project(rows, MEASURES, "line_no", 2), ["pc1", "pc2"]),
+        "kernel_pca": (kernel_pca(rows, MEASURES, "line_no", "rbf", 2), ["x1", "x2"]),
+    }
+    out = []
+    for name, (df, feats) in views.items():
+        df = df.persist()
+        centers, inertia = kmeans(df, feats, k=k, seed=42, starts=1)
+        lab = assign(df, feats, centers, dist=None)
+        out.append((name, inertia, silhouette(lab, feats, "cluster", "line_no").first()["silhouette"]))
+    return spark.createDataFrame(out, "projection string, inertia double, silhouette double")
