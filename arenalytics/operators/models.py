@@ -82,7 +82,7 @@ def _margin(features: Sequence[str], w: np.ndarray, b: float) -> Column:
 
 
 def squared_hinge_svm(df: DataFrame, features: Sequence[str], label_pm1: str, C: float = 1.0,
-                      max_iter: int = 50, tol: float = 1e-10) -> tuple[np.ndarray, float]:
+                      max_iter: int = 50, tol: float = 1e-15) -> tuple[np.ndarray, float]:
     """Minimise ½|w|² + C Σ max(0, 1 − y(w·x + b))², b unpenalised; y in {−1, +1}.
 
     Each Newton iteration is one aggregate of the gradient and generalised
