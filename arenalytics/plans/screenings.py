@@ -108,6 +108,19 @@ def knn_neighbours_job(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     return neigh.select("line_no", "rank", "neighbour", "distance")
 
 
+def tsne_embedding_job(spark: SparkSession, folder: str, perplexity: float = 30.0, iters: int = 60) -> DataFrame:
+    """Two-dimensional t-SNE layout ``(line_no, x, y)`` of the standardized screening rows."""
+    from ..operators.layout import tsne_embedding
+    return tsne_embedding(scaled_checkups(spark, folder), MEASURES, "line_no", perplexity=perplexity, iters=iters)
+
+
+def umap_embedding_job(spark: SparkSession, folder: str, neighbors: int = 15, iters: int = 40) -> DataFrame:
+    """Two-dimensional UMAP layout ``(line_no, x, y)`` of the standardized screening rows
+    from their fuzzy nearest-neighbour graph."""
+    from ..operators.layout import umap_embedding
+    return umap_embedding(scaled_checkups(spark, folder), MEASURES, "line_no", neighbors=neighbors, iters=iters)
+
+
 def pca_project_job(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.reduce import pca_project
     return pca_project(scaled_checkups(spark, folder), MEASURES, "line_no", 2)
@@ -252,9 +265,12 @@ def classify_checkups_job(spark: SparkSession, folder: str) -> DataFrame:
     return classify_checkups(spark, folder, fresh_folder(spark, "classify-checkups"))
 
 
-def project_screenings(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Fenced, scaled rows projected linearly and by RBF kernel PCA; the linear
-    projector (axes and means) is stored as a table."""
+def project_screenings(spark: SparkSession, folder: str, store_root: str | None = None,
+                       layouts: bool = True) -> DataFrame:
+    """Fenced, scaled rows projected four ways: linearly (PCA), by RBF kernel PCA,
+    and by the t-SNE and UMAP layouts; the linear projector (scaler, axes and
+    means) is stored as a table, since only it maps new rows."""
+    from ..operators.layout import tsne_embedding, umap_embedding
     from ..operators.reduce import kernel_pca, pca_fit, project
     rows = prepare.iqr_filter_sequential(complete_checkups(spark, folder), MEASURES, 1.5)
     params = prepare.scaler_params(rows, MEASURES)
@@ -263,12 +279,19 @@ def project_screenings(spark: SparkSession, folder: str, store_root: str | None
     lin = project(scaled, MEASURES, V, means, ["x", "y"], ["line_no"]).withColumn("method", F.lit("pca"))
     ker = kernel_pca(scaled, MEASURES, "line_no", "rbf", 2).select(
         "line_no", F.col("x1").alias("x"), F.col("x2").alias("y")).withColumn("method", F.lit("kernel_pca"))
+    views = [lin, ker]
+    if layouts:
+        views.append(tsne_embedding(scaled, MEASURES, "line_no", perplexity=30.0).withColumn("method", F.lit("tsne")))
+        views.append(umap_embedding(scaled, MEASURES, "line_no", neighbors=15).withColumn("method", F.lit("umap")))
     if store_root:
         spark.createDataFrame([(f, float(params[f][0]), float(params[f][1]), float(means[i]),
                                 float(V[i, 0]), float(V[i, 1])) for i, f in enumerate(MEASURES)],
                               "feature string, scale_mean double, scale_sd double, centre double, "
                               "axis1 double, axis2 double").write.parquet(store_root)
-    return lin.unionByName(ker).select("method", "line_no", "x", "y")
+    out = views[0]
+    for v in views[1:]:
+        out = out.unionByName(v.select("line_no", "x", "y", "method"))
+    return out.select("method", "line_no", "x", "y")
 
 
 def project_screenings_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,9 +299,11 @@ def project_screenings_job(spark: SparkSession, folder: str) -> DataFrame:
     return project_screenings(spark, folder, fresh_folder(spark, "projector"))
 
 
-def compare_projections_job(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """k-means silhouette on the raw scaled rows and on each two-dimensional projection."""
+def compare_projections_job(spark: SparkSession, folder: str, k: int = 3, layouts: bool = True) -> DataFrame:
+    """k-means silhouette on the raw scaled rows and on each two-dimensional view:
+    PCA, RBF kernel PCA, t-SNE (perplexity 30) and UMAP (15 neighbours)."""
     from ..operators.cluster import assign, kmeans, silhouette
+    from ..operators.layout import tsne_embedding, umap_embedding
     from ..operators.reduce import kernel_pca, pca_project
     rows = scaled_checkups(spark, folder).persist()
     views = {
@@ -286,6 +311,9 @@ def compare_projections_job(spark: SparkSession, folder: str, k: int = 3) -> Dat
         "pca": (pca_project(rows, MEASURES, "line_no", 2), ["pc1", "pc2"]),
         "kernel_pca": (kernel_pca(rows, MEASURES, "line_no", "rbf", 2), ["x1", "x2"]),
     }
+    if layouts:
+        views["tsne"] = (tsne_embedding(rows, MEASURES, "line_no", perplexity=30.0), ["x", "y"])
+        views["umap"] = (umap_embedding(rows, MEASURES, "line_no", neighbors=15), ["x", "y"])
     out = []
     for name, (df, feats) in views.items():
         df = df.persist()

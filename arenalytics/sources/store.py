@@ -46,6 +46,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file on any Hadoop file system (overwriting only that file)."""
     if is_local(path):
