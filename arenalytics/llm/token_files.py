@@ -8,6 +8,7 @@ of a block with a table lookup and a few array operations. Blocks are rows of Pa
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from .words import text_blocks
 
-KEPT_WORDS = 400_000  # encoded words that a worker remembers
+KEPT_WORDS = 1_000_000  # encoded words that a worker remembers
 BLOCK_TOKENS = 3_000_000  # a block is closed once it holds so many
 # For every control byte, the lengths of its four values.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
@@ -36,28 +37,27 @@ class Encoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        split = [t.split(" ") for t in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = list(set().union(*(w[1:] for w in split)) - self.known.keys())
-        self.known.update(zip(new, self._encoded([" " + w for w in new])))
-        self.known.update((w, None) for w in new if not w or w[0].isspace() or w[-1].isspace())
-        starts = self._encoded([w[0] for w in split])
-        out = []
-        for text, words, start in zip(texts, split, starts):
-            rest = [self.known[w] for w in words[1:]]
-            if None in rest or len(words) > 1 and words[0][-1:].isspace():
-                out += self._encoded([text])
-            else:
-                out.append(start + b"".join(rest))
-        return out
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as 32-bit integers."""
+        first, *words = text.split(" ")
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            new = list({w for w, i in zip(words, ids) if i is None})
+            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):  # never remembered
+                return self._encoded([text])[0]
+            if len(self.known) > KEPT_WORDS:
+                self.known.clear()
+            fresh = dict(zip(new, self._encoded([" " + w for w in new])))
+            self.known.update(fresh)
+            ids = [fresh[w] if i is None else i for w, i in zip(words, ids)]
+        if words and first[-1:].isspace():
+            return self._encoded([text])[0]
+        return self._encoded([first])[0] + b"".join(ids)
 
 
 @lru_cache(maxsize=1)
@@ -107,7 +107,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, block
         held = 0
         end = np.array([end_id], "<u4").tobytes()
         for part in text_blocks(frames):
-            for doc_id, own in zip(part["doc_id"], _encoder(vocabulary).encode(part["text"].fillna("").tolist())):
+            for doc_id, own in zip(part["doc_id"], map(_encoder(vocabulary).encode, part["text"].fillna(""))):
                 ids.append(doc_id)
                 encoded.append(own + end)
                 held += len(own) // 4 + 1
