@@ -14,18 +14,33 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from .words import text_blocks
 
-KEPT_WORDS = 1_000_000  # encoded words that a worker remembers
-BLOCK_TOKENS = 3_000_000  # a block is closed once it holds so many
+KEPT_WORDS = 700_000  # encoded words that a worker remembers
+BLOCK_TOKENS = 1_000_000  # a block is closed once it holds so many
 # For every control byte, the lengths of its four values.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 _BLOCK = "first_doc long, docs binary, sizes binary, tokens long, ids binary, control binary, data binary"
 
 
+# How byte-level tokenizers cut a text into pieces that never merge.
+PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+
+
+SPACE = "\u0120"  # the letter that stands for a space
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if printable."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: b for b in plain} | {b: 256 + n for n, b in enumerate(others)}
+
+
 class Encoder:
     """Encodes texts word by word with a byte-level tokenizer, remembering words.
 
@@ -37,27 +52,42 @@ class Encoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word with a space before it."""
+        if word.isascii():
+            pieces = [SPACE + word] if word.isalpha() else [p.replace(" ", SPACE) for p in PIECES.findall(" " + word)]
+            if not word.isprintable():
+                return self._whole(" " + word)
+        elif max(word) > "\u024f":  # newer letters are split by the library alone
+            return self._whole(" " + word)
+        else:
+            pieces = [" " + word] if word.isalpha() else PIECES.findall(" " + word)
+            pieces = [p.encode().decode("latin-1").translate(self.letters) for p in pieces]
+        return array("I", [t.id for p in pieces for t in self.model.tokenize(p)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit integers."""
         first, *words = text.split(" ")
         ids = list(map(self.known.get, words))
         if None in ids:
-            new = list({w for w, i in zip(words, ids) if i is None})
+            new = {w for w, i in zip(words, ids) if i is None}
             if any(not w or w[0].isspace() or w[-1].isspace() for w in new):  # never remembered
-                return self._encoded([text])[0]
+                return self._whole(text)
             if len(self.known) > KEPT_WORDS:
                 self.known.clear()
-            fresh = dict(zip(new, self._encoded([" " + w for w in new])))
+            fresh = {w: self._word(w) for w in new}
             self.known.update(fresh)
             ids = [fresh[w] if i is None else i for w, i in zip(words, ids)]
         if words and first[-1:].isspace():
-            return self._encoded([text])[0]
-        return self._encoded([first])[0] + b"".join(ids)
+            return self._whole(text)
+        return self._whole(first) + b"".join(ids)
 
 
 @lru_cache(maxsize=1)
