@@ -54,9 +54,9 @@ def row_hash(key: Column | str, seed: int = 42) -> Column:
     """Integer of the first 8 hex digits of md5('seed:key'), in [0, 2^32).
 
     It depends only on the key, so splits and samples built on it do not
-    change with row order or partitioning.
+    change with row order or partitioning. A null key hashes like an empty one.
     """
-    text = F.concat(F.lit(f"{seed}:"), _col(key).cast("string"))
+    text = F.concat(F.lit(f"{seed}:"), F.coalesce(_col(key).cast("string"), F.lit("")))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 

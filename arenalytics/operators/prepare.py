@@ -13,16 +13,12 @@ from .ordered import quantile_map
 def merge_shards(primary: DataFrame, secondary: DataFrame, key: str = "id") -> DataFrame:
     """One row per key found in either shard; a key in both takes the primary's row.
 
-    Both shards are unioned with a priority and reduced per key with
-    ``min_by``, a single shuffle with map-side partial aggregation (repeated
-    copies collapse before they move).
+    Each shard drops its repeated rows, and the secondary one also the keys of the
+    primary. Columns that a caller doesn't use are pruned down to the scans.
     """
-    cols = primary.columns
-    tagged = (primary.select(*cols, F.lit(0).alias("_prio"))
-              .unionByName(secondary.select(*cols, F.lit(1).alias("_prio"))))
-    others = [c for c in cols if c != key]
-    merged = tagged.groupBy(key).agg(F.min_by(F.struct(*others), F.col("_prio")).alias("_row"))
-    return merged.select(key, *[F.col(f"_row.`{c}`").alias(c) for c in others])
+    first = primary.dropDuplicates([key])
+    more = secondary.select(primary.columns).dropDuplicates([key]).join(primary.select(key), key, "left_anti")
+    return first.unionByName(more)
 
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> dict[str, tuple[float, float] | None]:

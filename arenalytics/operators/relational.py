@@ -149,9 +149,9 @@ def split_stratified(df: DataFrame, key: str, label: str, test: float = 0.2, see
     ranked = prefix_rank(hashed, group=label, order=["_h", key])
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     quota = F.floor(F.col("_n") * F.lit(test) + F.lit(0.5))
-    return (ranked.join(F.broadcast(sizes), label, "inner")
+    return (ranked.join(sizes.withColumnRenamed(label, "_group"), F.col(label).eqNullSafe(F.col("_group")))
                   .withColumn(side_col, F.when(F.col("_rank") <= quota, F.lit("test")).otherwise(F.lit("train")))
-                  .drop("_h", "_rank", "_n"))
+                  .drop("_h", "_rank", "_n", "_group"))
 
 
 def prefix_rank(df: DataFrame, group: str, order: Sequence[str], buckets: int = 64,
@@ -160,7 +160,8 @@ def prefix_rank(df: DataFrame, group: str, order: Sequence[str], buckets: int =
 
     Rows are split into ``buckets`` ordered ranges of the first ordering column
     (``bucket_expr`` overrides it); a window ranks rows inside each
-    (group, bucket) and the broadcast count of earlier buckets is added.
+    (group, bucket) and the count of earlier buckets is added. Null groups count
+    as one group.
     The first ordering column must be a 32-bit hash for the default bucketing.
     """
     if bucket_expr is None:
@@ -169,9 +170,10 @@ def prefix_rank(df: DataFrame, group: str, order: Sequence[str], buckets: int =
     b = df.withColumn("_bucket", bucket_expr)
     counts = b.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     w_off = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(w_off), F.lit(0))).drop("_c")
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(w_off), F.lit(0))).select(
+        F.col(group).alias("_group"), F.col("_bucket").alias("_part"), "_off")
     w = Window.partitionBy(group, "_bucket").orderBy(*order)
     return (b.withColumn("_local", F.row_number().over(w))
-             .join(F.broadcast(offsets), [group, "_bucket"], "inner")
+             .join(offsets, F.col(group).eqNullSafe(F.col("_group")) & F.col("_bucket").eqNullSafe(F.col("_part")))
              .withColumn("_rank", F.col("_local") + F.col("_off"))
-             .drop("_bucket", "_local", "_off"))
+             .drop("_bucket", "_local", "_off", "_group", "_part"))

@@ -77,7 +77,7 @@ def t_test(df: DataFrame, value: str, group: str, a, b) -> DataFrame:
     s2 = F.try_divide((F.col("n_a") - 1) * F.coalesce("var_a", F.lit(0.0)) +
                       (F.col("n_b") - 1) * F.coalesce("var_b", F.lit(0.0)), dfree.cast("double"))
     t = F.when((dfree >= 1) & (s2 > 0),
-               (F.col("mean_a") - F.col("mean_b")) / F.sqrt(s2 * (1.0 / F.col("n_a") + 1.0 / F.col("n_b"))))
+               (F.col("mean_a") - F.col("mean_b")) / F.sqrt(s2 * (F.try_divide(F.lit(1.0), "n_a") + F.try_divide(F.lit(1.0), "n_b"))))
     out = agg.select(F.col("n_a").cast("long").alias("n_a"), F.col("n_b").cast("long").alias("n_b"),
                      "mean_a", "mean_b", t.alias("t"), dfree.cast("long").alias("df"))
     out = out.withColumn("p_value", F.when(F.col("t").isNotNull(), t_p_value(F.col("t"), F.col("df"))))

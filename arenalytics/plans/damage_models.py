@@ -94,8 +94,12 @@ def predict_damage(spark: SparkSession, store, model_key: str, model_type: str,
 
 
 def predict_damage_job(spark: SparkSession, folder: str, model_type: str = "baseline") -> DataFrame:
-    store = model_store(spark)
-    key = model_name(model_type, folder)
-    if model_type == "baseline" and not store.exists(key):
-        train_damage_model_job(spark, folder).collect()
-    return predict_damage(spark, store, key, model_type, champion_rows(spark, folder))
+    """Predict every champion's damage with a stored model; fails if it has not been trained."""
+    return predict_damage(spark, model_store(spark), model_name(model_type, folder), model_type,
+                          champion_rows(spark, folder))
+
+
+def train_and_predict_damage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and store the baseline model, then predict with the stored copy."""
+    train_damage_model_job(spark, folder).collect()
+    return predict_damage_job(spark, folder)

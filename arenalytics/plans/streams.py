@@ -10,8 +10,9 @@ from ..streaming.ingest import ingest_available
 
 
 def stream_match_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the delivered match file as a stream into a new de-duplicated table."""
+    """Ingest the delivered match files as a stream into a new de-duplicated table."""
     schema = read_table(spark, folder, "matches").schema
     run = fresh_folder(spark, "match-ingest")
-    return ingest_available(spark, folder, schema, target=f"{run}/table", checkpoint=f"{run}/checkpoint",
-                            key=["id"], file_pattern="matches.parquet")
+    # As a pattern the path may name one file or a folder of part files; a plain one must be a folder.
+    return ingest_available(spark, f"{folder}/matches.parque[t]", schema, target=f"{run}/table", checkpoint=f"{run}/checkpoint",
+                            key=["id"])
