@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from .words import text_blocks
 
-KEPT_WORDS = 700_000  # encoded words that a worker remembers
+KEPT_WORDS = 500_000  # encoded words that a worker remembers
 BLOCK_TOKENS = 1_000_000  # a block is closed once it holds so many
 # For every control byte, the lengths of its four values.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
