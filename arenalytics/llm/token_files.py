@@ -55,12 +55,15 @@ class Encoder:
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
+        self.marks = {mark: self._whole(mark) for mark in ".,;:!?"}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: str) -> bytes:
         """Ids of a word with a space before it."""
+        if word[-1] in self.marks and word[:-1].isalpha() and max(word) <= "\u024f":
+            return (self.known.get(word[:-1]) or self._word(word[:-1])) + self.marks[word[-1]]
         if word.isascii():
             pieces = [SPACE + word] if word.isalpha() else [p.replace(" ", SPACE) for p in PIECES.findall(" " + word)]
             if not word.isprintable():
