@@ -1,9 +1,10 @@
 """Main text of web pages by composite text density.
 
 Every element gets a density: its characters per tag, lowered by the share of them in links.
-Articles are runs of dense elements, so the element whose children have the largest sum of
-densities holds the article. Elements elsewhere join it if they are as dense as the sparsest
-element on the path from the body to it.
+Articles are runs of dense blocks, so the element whose blocks have the largest sum of
+densities holds the article, or most of it. Blocks elsewhere join it by their density against the
+sparsest element on the path from the body to it. <article> and <main> tags count little, as
+pages also use them for teasers and for parts of an article.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 from math import e, log
 
 import pandas as pd
@@ -33,14 +35,18 @@ LEFT_OUT_NAMES = set("""ad ads advert advertisement banner breadcrumb breadcrumb
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "tr": {"tr"}}
 
+MARKED = 1.2  # the density sum of an <article> or <main> counts so many times
+JOINING = 0.5  # of the sparsest density on the path, for blocks elsewhere; parts of an article differ that much
+
 
 class Element:
     """An element with the counts of its whole subtree; ``parts`` are texts and elements in order."""
 
-    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "left_out")
+    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "left_out", "block")
 
     def __init__(self, tag: str, left_out: bool = False):
         self.tag, self.left_out = tag, left_out
+        self.block = tag in BLOCKS  # or holds a block
         self.parts: list[str | Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -89,8 +95,26 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+def _wrap_loose_text(root: Element) -> None:
+    """Give text that stands beside blocks a block of its own, so that it is measured like them."""
+    for element in reversed(_elements(root)):
+        blocks_inside = [isinstance(p, Element) and p.block and not p.left_out for p in element.parts]
+        if any(blocks_inside):
+            element.block = True
+            parts: list[str | Element] = []
+            for is_block, run in groupby(zip(blocks_inside, element.parts), key=lambda x: x[0]):
+                loose = [p for _, p in run]
+                if not is_block and any(isinstance(p, Element) or p.strip() for p in loose):
+                    wrapped = Element("p")
+                    wrapped.parts = loose
+                    loose = [wrapped]
+                parts += loose
+            element.parts = parts
+
+
 def measure(root: Element) -> list[Element]:
     """Fill in the densities; returns all kept elements, parents first."""
+    _wrap_loose_text(root)
     elements = _elements(root)
     for element in reversed(elements):
         for part in element.parts:
@@ -111,7 +135,7 @@ def measure(root: Element) -> list[Element]:
             base = log(chars / max(chars - element.link_chars, 1) * element.link_chars + linked * chars + e)
             element.density = chars / tags * max(log(max(chars / link_chars * tags / link_tags, 1)), 0) / base
     for element in elements:
-        element.total = sum(p.density for p in element.parts if isinstance(p, Element)) or element.density
+        element.total = sum(p.density for p in element.parts if isinstance(p, Element) and p.block) or element.density
     return elements
 
 
@@ -119,19 +143,18 @@ def article(root: Element) -> list[Element]:
     """The elements that hold the article, in page order."""
     elements = measure(root)
     parent = {id(p): x for x in elements for p in x.parts if isinstance(p, Element)}
-    marked = [x for x in elements if x.tag in ("article", "main")]
-    best = max(marked or elements, key=lambda x: x.total)
+    best = max((x for x in elements if x.block), key=lambda x: x.total * (MARKED if x.tag in ("article", "main") else 1))
     way = [best]
     while id(way[-1]) in parent:
         way.append(parent[id(way[-1])])
-    threshold = min(x.density for x in way)
+    threshold = JOINING * min(x.density for x in way)
     chosen, queue = [], [root]
     on_way = {id(x) for x in way[1:]}
     while queue:
         element = queue.pop(0)
         if id(element) in on_way:
             queue = [p for p in element.parts if isinstance(p, Element) and not p.left_out] + queue
-        elif element is best or not marked and element.tag in BLOCKS and element.density >= threshold > 0:
+        elif element is best or element.block and element.density >= threshold > 0:
             chosen.append(element)
     return chosen
 

@@ -24,6 +24,31 @@ def test_densest_part_is_the_article_where_no_tag_says_so():
     assert text.count("\n\n") == 4 and "Topic" not in text
 
 
+def story(name, paragraphs, sentences):
+    return [f"{name} {i}. " + " ".join(["A sentence of the story goes on and on."] * sentences) for i in range(paragraphs)]
+
+
+def test_teasers_marked_as_articles_are_not_the_article():
+    want = story("Part", 6, 5)
+    teasers = "".join(f"<article><h3><a href='/{i}'>Another story {i}</a></h3><p>What it is about.</p></article>" for i in range(8))
+    text = "".join(f"<p>{p}</p>" for p in want)
+    for page in (f"<div><div>{text}</div></div><div>{teasers}</div>", f"<main><div>{teasers}</div><div>{text}</div></main>"):
+        assert main_text(page) == "\n\n".join(want)
+
+
+def test_all_parts_of_a_split_article():
+    parts = [story("One", 3, 8), story("Two", 9, 4), story("Three", 2, 5)]
+    page = "".join("<article>" + "".join(f"<p>{p}</p>" for p in part) + "</article>" for part in parts)
+    links = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(20))
+    assert main_text(f"<ul>{links}</ul><div>{page}</div>") == "\n\n".join(sum(parts, []))
+
+
+def test_text_beside_blocks_counts():
+    want = story("Loose", 4, 5)
+    page = f"<div>{want[0]}<p>{want[1]}</p>{want[2]}<div><p>{want[3]}</p></div></div>"
+    assert main_text(page) == "\n\n".join(want)
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, 3), (2, None, "", 4), (3, "u", "<p>cut &am", 5), (4, "u", "<<>", 6)],
                                   "page_id long, url string, html string, n_chars long")
