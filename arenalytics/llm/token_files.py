@@ -46,12 +46,13 @@ class Encoder:
 
     Such a tokenizer never merges across a space between two words, so the ids of a text are
     those of its words, each with the space before it. Texts where a space touches other white
-    space are encoded whole.
+    space are encoded whole, and so are texts that hold an added token such as an end mark: the
+    library gives it a single id.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
@@ -77,6 +78,9 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit integers."""
+        for token in self.added:
+            if token in text:
+                return self._whole(text)
         first, *words = text.split(" ")
         ids = list(map(self.known.get, words))
         if None in ids:
