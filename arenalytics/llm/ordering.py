@@ -1,0 +1,24 @@
+"""Number all rows of a table in order, without sorting them in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, functions as F
+
+from ..session import fresh_folder
+from .joins import sent_if_small
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's place ``n``, from 0, in the order of some columns.
+
+    Sorted rows are written as a table first, so that places stay the same if a task runs again.
+    """
+    path = fresh_folder(rows.sparkSession, "ordered")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = rows.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_at", 33))
+    parts = rows.groupBy("_part").count()  # a row for each partition
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_at") - F.shiftleft("_part", 33)
+    return rows.join(sent_if_small(parts), "_part").withColumn("n", place).drop("_part", "_at", "_before")

@@ -15,6 +15,7 @@ from .main_text import extract_main_text
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_classes
 from .templates import find_leaks
+from .text_tokens import decode_ids, encode_texts
 from .token_files import read_tokens, write_tokens
 from .toxicity import score_toxicity
 from .url_filter import Rule, judge_urls
@@ -85,6 +86,10 @@ def text_scores_job(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def _tokenizer(path: str | None, name: str) -> str:
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], name)).read_text()
+
+
 END_OF_TEXT = 2
 
 
@@ -100,6 +105,19 @@ def write_and_read_tokens(docs: DataFrame, tokenizer: str | None = None) -> Data
     folder that ``TOKENIZER_DIR`` names.
     """
     path = fresh_folder(docs.sparkSession, "token-files")
-    vocabulary = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text()
+    vocabulary = _tokenizer(tokenizer, "byte_bpe_50k.json")
     write_tokens(docs, path, vocabulary, END_OF_TEXT)
     return read_tokens(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def text_tokens_job(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document and decode it again: number of ids, and digests of the ids and the decoded text.
+
+    ``tokenizer`` is the path of a tokenizer file; it defaults to ``word_bpe_49k.json`` in the
+    folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = _tokenizer(tokenizer, "word_bpe_49k.json")
+    decoded = decode_ids(encode_texts(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))

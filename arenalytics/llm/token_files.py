@@ -8,98 +8,79 @@ of a block with a table lookup and a few array operations. Blocks are rows of Pa
 
 from __future__ import annotations
 
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
+from .byte_pairs import MergeRules, cut
 from .words import text_blocks
 
-KEPT_WORDS = 500_000  # encoded words that a worker remembers
+KEPT_WORDS = 600_000  # encoded words that a task remembers
 BLOCK_TOKENS = 1_000_000  # a block is closed once it holds so many
 # For every control byte, the lengths of its four values.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 _BLOCK = "first_doc long, docs binary, sizes binary, tokens long, ids binary, control binary, data binary"
 
 
-# How byte-level tokenizers cut a text into pieces that never merge.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Words of these characters are cut here; the library, which takes far longer, encodes the others.
+LATIN = re.compile(r"[\x00-\x7fÀ-ɏ]*")
+# How byte-level tokenizers cut such words into pieces that never merge.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^ \t-\rA-Za-zÀ-ÖØ-öø-ɏ0-9]+"
+                    r"|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 
 
-SPACE = "\u0120"  # the letter that stands for a space
-
-
-def _byte_letters() -> dict[int, int]:
-    """The letter that stands for each byte in a byte-level vocabulary: itself if printable."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {b: b for b in plain} | {b: 256 + n for n, b in enumerate(others)}
+@lru_cache(maxsize=1)
+def _parts(vocabulary: str) -> tuple[Tokenizer, MergeRules]:
+    return Tokenizer.from_str(vocabulary), MergeRules(vocabulary)
 
 
 class Encoder:
-    """Encodes texts word by word with a byte-level tokenizer, remembering words.
+    """Encodes texts with a byte-level tokenizer; each distinct word is encoded once.
 
     Such a tokenizer never merges across a space between two words, so the ids of a text are
     those of its words, each with the space before it. Texts where a space touches other white
-    space are encoded whole, and so are texts that hold an added token such as an end mark: the
-    library gives it a single id.
+    space are encoded whole by the library, and so are texts that hold an added token such as an
+    end mark, which gets a single id.
     """
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer, self.rules = _parts(vocabulary)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.model = self.tokenizer.model
-        self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
-        self.marks = {mark: self._whole(mark) for mark in ".,;:!?"}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word with a space before it."""
-        if word[-1] in self.marks and word[:-1].isalpha() and max(word) <= "\u024f":
-            return (self.known.get(word[:-1]) or self._word(word[:-1])) + self.marks[word[-1]]
-        if word.isascii():
-            pieces = [SPACE + word] if word.isalpha() else [p.replace(" ", SPACE) for p in PIECES.findall(" " + word)]
-            if not word.isprintable():
-                return self._whole(" " + word)
-        elif max(word) > "\u024f":  # newer letters are split by the library alone
-            return self._whole(" " + word)
-        else:
-            pieces = [" " + word] if word.isalpha() else PIECES.findall(" " + word)
-            pieces = [p.encode().decode("latin-1").translate(self.letters) for p in pieces]
-        return array("I", [t.id for p in pieces for t in self.model.tokenize(p)]).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as 32-bit integers."""
-        for token in self.added:
-            if token in text:
-                return self._whole(text)
-        first, *words = text.split(" ")
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            new = {w for w, i in zip(words, ids) if i is None}
-            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):  # never remembered
-                return self._whole(text)
-            if len(self.known) > KEPT_WORDS:
-                self.known.clear()
-            fresh = {w: self._word(w) for w in new}
-            self.known.update(fresh)
-            ids = [fresh[w] if i is None else i for w, i in zip(words, ids)]
-        if words and first[-1:].isspace():
-            return self._whole(text)
-        return self._whole(first) + b"".join(ids)
-
-
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> Encoder:
-    return Encoder(vocabulary)
+    def _learn(self, words: Iterable[str]) -> None:
+        """Remember words with a space before them, unless white space at an end joins that space."""
+        words = [word for word in words if word and word.strip() == word]
+        latin = [word for word in words if word.isascii() or LATIN.fullmatch(word)]
+        self.known.update(self.rules.encode_words(latin, *cut(latin, PIECES)))
+        if len(latin) < len(words):
+            self.known.update((word, self._whole(" " + word)) for word in set(words).difference(latin))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit integers."""
+        split = [text.split(" ") for text in texts]
+        words = set(chain.from_iterable(own[1:] for own in split))
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        self._learn(words.difference(self.known))
+        found = []
+        for text, (first, *own) in zip(texts, split):
+            ids = list(map(self.known.get, own))
+            if None in ids or own and first[-1:].isspace() or any(token in text for token in self.added):
+                found.append(self._whole(text))
+            else:
+                found.append(self._whole(first) + b"".join(ids))
+        return found
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -143,8 +124,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, block
         encoded: list[bytes] = []
         held = 0
         end = np.array([end_id], "<u4").tobytes()
+        encoder = Encoder(vocabulary)
         for part in text_blocks(frames):
-            for doc_id, own in zip(part["doc_id"], map(_encoder(vocabulary).encode, part["text"].fillna(""))):
+            for doc_id, own in zip(part["doc_id"], encoder.encode(part["text"].fillna("").tolist())):
                 ids.append(doc_id)
                 encoded.append(own + end)
                 held += len(own) // 4 + 1
