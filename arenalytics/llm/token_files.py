@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from .byte_pairs import MergeRules, cut
 from .words import text_blocks
 
-KEPT_WORDS = 600_000  # encoded words that a task remembers
+KEPT_WORDS = 300_000  # encoded words that a task remembers
 BLOCK_TOKENS = 1_000_000  # a block is closed once it holds so many
 # For every control byte, the lengths of its four values.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1

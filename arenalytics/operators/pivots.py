@@ -1,0 +1,184 @@
+"""Exact search for the nearest rows, cell by cell around pivots.
+
+Every candidate belongs to the cell of its nearest pivot. For each cell the table below keeps how
+near and how far its rows lie from the pivot. By the triangle inequality this bounds the distance
+from any query to any row of the cell, without looking at the rows. A query first searches the
+nearest cells with enough rows; what it finds limits the second pass to cells that could hold
+something nearer. Large cells are cut into blocks, so no task holds an unbounded group.
+
+Rows may have weights. Then the distance is the rise in squared error if the two rows, seen as
+clusters of that many points at their means, became one; this is what Ward's method compares.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.columns import row_hash
+
+CELL_ROWS = 32  # candidates for each pivot, as long as there are few enough pivots
+FIRST_ROWS = 256  # candidates that a query searches first, at least; more give a tighter limit
+MOST_PIVOTS = 2048  # each row is compared with all pivots, and every task holds them
+BLOCK_ROWS = 2048  # candidates, or queries, of a cell that meet in one task
+PAIRS = 1_000_000  # distances computed at a time
+SLACK = 1e-12  # keeps rounding from turning a bound into a miss
+
+
+@dataclass
+class Cells:
+    """Pivots, and for each one's cell: rows, nearest and farthest distance to the pivot, least weight."""
+
+    points: np.ndarray
+    rows: np.ndarray
+    near: np.ndarray
+    far: np.ndarray
+    weight: np.ndarray
+
+
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    total = np.zeros((len(a), len(b)))
+    for column in range(a.shape[1]):
+        total += (a[:, column, None] - b[None, :, column]) ** 2
+    return total
+
+
+def joined_error(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """What a squared distance between means counts for, given both weights."""
+    return 2 * one * other / (one + other)
+
+
+def _matrix(frame: pd.DataFrame) -> np.ndarray:
+    return np.stack(frame["point"].to_numpy()) if len(frame) else np.zeros((0, 1))
+
+
+def _chunks(frame: pd.DataFrame, width: int) -> Iterator[pd.DataFrame]:
+    step = max(1, PAIRS // max(width, 1))
+    for low in range(0, len(frame), step):
+        yield frame.iloc[low:low + step]
+
+
+def build_cells(candidates: DataFrame, count: int) -> tuple[Cells, DataFrame]:
+    """Cells of ``candidates`` (``key``, ``point``, ``weight``), and the same rows with their ``cell``."""
+    pivots = min(MOST_PIVOTS, -(-count // CELL_ROWS))
+    picked = candidates.select("key", "point").orderBy(row_hash(F.col("key"), 7), "key").limit(pivots).collect()
+    points = np.unique(np.array([row.point for row in picked], float), axis=0)
+
+    def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for part in _chunks(frame, len(points)):
+                squares = squared_distances(_matrix(part), points)
+                yield part.assign(cell=squares.argmin(axis=1).astype(np.int32), away=np.sqrt(squares.min(axis=1)))
+
+    schema = T.StructType([*candidates.schema, T.StructField("cell", T.IntegerType()), T.StructField("away", T.DoubleType())])
+    assigned = candidates.mapInPandas(assign, schema).persist()
+    cells = Cells(points, *(np.zeros(len(points)) for _ in range(4)))
+    for row in assigned.groupBy("cell").agg(F.count("*"), F.min("away"), F.max("away"), F.min("weight")).collect():
+        cells.rows[row[0]], cells.near[row[0]], cells.far[row[0]], cells.weight[row[0]] = row[1:]
+    return cells, assigned.drop("away")
+
+
+def cells_to_search(points: np.ndarray, weights: np.ndarray, cells: Cells, least: int, weighted: bool,
+                    limits: np.ndarray | None = None) -> np.ndarray:
+    """Which cells each query searches: first the nearest ones that hold ``least`` rows together.
+
+    Given the squared distance up to which a row could still matter, the cells that may hold such
+    a row, without the first ones.
+    """
+    squares = squared_distances(points, cells.points)
+    order = np.argsort(squares, axis=1, kind="stable")
+    held = np.cumsum(cells.rows[order], axis=1)
+    first = np.zeros(squares.shape, bool)
+    np.put_along_axis(first, order, held - cells.rows[order] < least, axis=1)
+    first &= cells.rows > 0
+    if limits is None:
+        return first
+    away, own = np.sqrt(squares), order[:, 0]
+    between = np.sqrt(squared_distances(cells.points[own], cells.points))
+    with np.errstate(invalid="ignore", divide="ignore"):  # a row of another cell lies behind the middle plane
+        plane = (squares * (1 - SLACK) - squares[np.arange(len(own)), own][:, None]) / (2 * between)
+    ring = np.maximum(away - cells.far, cells.near - away) - SLACK * (away + cells.far)
+    bound = np.maximum(np.where(between > 0, np.maximum(ring, plane), ring), 0)
+    bound = bound ** 2 * (joined_error(weights[:, None], cells.weight) if weighted else 1)
+    return (bound <= limits[:, None]) & ~first & (cells.rows > 0)
+
+
+def _search(k: int, exclude_self: bool, weighted: bool, payload: Sequence[str]):
+    """The k nearest candidates of each query within one block."""
+    def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        points, keys, weights = _matrix(candidates), candidates["key"].to_numpy(), candidates["weight"].to_numpy()
+        found = []
+        for part in _chunks(queries, len(candidates)) if len(candidates) else ():
+            squares = squared_distances(_matrix(part), points)
+            if weighted:
+                squares *= joined_error(part["weight"].to_numpy()[:, None], weights)
+            if exclude_self:
+                squares[part["key"].to_numpy()[:, None] == keys] = np.inf
+            most = np.minimum(part["most"].to_numpy(), np.partition(squares, k - 1, axis=1)[:, k - 1] if k < len(keys) else np.inf)
+            query, candidate = np.nonzero((squares <= most[:, None]) & np.isfinite(squares))
+            found.append(pd.DataFrame({"query": part["key"].to_numpy()[query], "key": keys[candidate],
+                                       "square": squares[query, candidate], "at": candidate}))
+        if not found:
+            return pd.DataFrame({name: [] for name in ["query", "key", "square", *payload]})
+        best = pd.concat(found).sort_values(["query", "square", "key"]).groupby("query").head(k)
+        return best.drop(columns="at").assign(**{name: candidates[name].to_numpy()[best["at"]] for name in payload})
+    return run
+
+
+def nearest(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: bool = False,
+            weighted: bool = False, payload: Sequence[str] = ()) -> DataFrame:
+    """``query``, ``rank``, ``key``, ``square`` and ``payload``: the k nearest candidates of each query.
+
+    Both tables have a long ``key``, a ``point`` (array of doubles without null or NaN) and a
+    ``weight``. ``square`` is the squared distance; ties go to the smaller key. ``exclude_self``
+    leaves out candidates with the query's own key.
+    """
+    spark = candidates.sparkSession
+    # Of equal rows only the smallest keys can be among the nearest, however many there are.
+    equals = Window.partitionBy("point", "weight").orderBy("key")
+    candidates = candidates.withColumn("_n", F.row_number().over(equals)).where(F.col("_n") <= k + exclude_self).drop("_n").persist()
+    count = candidates.count()
+    shape = [T.StructField("query", T.LongType()), T.StructField("key", T.LongType()), T.StructField("square", T.DoubleType()),
+             *(candidates.schema[name] for name in payload)]
+    if not count:
+        return spark.createDataFrame([], T.StructType([*shape, T.StructField("rank", T.IntegerType())]))
+    cells, assigned = build_cells(candidates, count)
+    blocks = spark.createDataFrame([(n, int(-(-rows // BLOCK_ROWS))) for n, rows in enumerate(cells.rows)],
+                                   "cell int, blocks int")  # at most MOST_PIVOTS rows
+
+    def search(asked: DataFrame, again: bool) -> DataFrame:
+        def visits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for part in _chunks(frame, len(cells.points)):
+                    query, cell = np.nonzero(cells_to_search(
+                        _matrix(part), part["weight"].to_numpy(), cells, max(k + exclude_self, FIRST_ROWS), weighted,
+                        part["most"].to_numpy() if again else None))
+                    yield part.iloc[query].assign(cell=cell.astype(np.int32))
+
+        sent = asked.mapInPandas(visits, T.StructType([*asked.schema, T.StructField("cell", T.IntegerType())])).persist()
+        asking = F.broadcast(sent.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("groups")).join(blocks, "cell"))
+        hashed = row_hash(F.col("key"), 11)
+        each_block, each_group = F.sequence(F.lit(0), F.col("blocks") - 1), F.sequence(F.lit(0), F.col("groups") - 1)
+        left = sent.join(asking, "cell").withColumn("_group", hashed % F.col("groups")).withColumn("_block", F.explode(each_block))
+        right = assigned.join(asking, "cell").withColumn("_block", hashed % F.col("blocks")).withColumn("_group", F.explode(each_group))
+        place = [F.col(name).cast("long").alias(name) for name in ("cell", "_group", "_block")]
+        # Distances cost far more than the rows' size suggests, so the number of tasks is set, not derived from it.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (side.select(*place, *columns).repartition(tasks, "cell", "_group", "_block")
+                       .groupBy("cell", "_group", "_block") for side, columns in ((left, asked.columns), (right, candidates.columns)))
+        met = left.cogroup(right)
+        return met.applyInPandas(_search(k, exclude_self, weighted, payload), T.StructType(shape))
+
+    asked = queries.select("key", "point", "weight")
+    first = search(asked.withColumn("most", F.lit(float("inf"))), False).checkpoint()
+    limits = first.groupBy("query").agg(F.sort_array(F.collect_list("square")).alias("_found"))  # k for each block searched
+    limits = limits.select(F.col("query").alias("key"), F.coalesce(F.try_element_at("_found", F.lit(k)), F.lit(1e300)).alias("most"))
+    second = search(asked.join(limits, "key"), True)
+    order = F.row_number().over(Window.partitionBy("query").orderBy("square", "key"))
+    return first.unionByName(second).withColumn("rank", order).where(F.col("rank") <= k)
