@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import fresh_folder
+
 DEFAULT_BUCKETS = 256
 
 
@@ -104,3 +106,28 @@ def quantile_map(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) ->
     for r in exact_quantiles(df, cols, probs).collect():
         out[r["column"]][round(r["prob"], 12)] = r["value"]
     return {c: {round(float(p), 12): out[c].get(round(float(p), 12)) for p in probs} for c in cols}
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, computed once and read back from a new table.
+
+    Unlike a checkpoint it forgets the size estimates of the plan before it, which in loops of joins
+    grow beyond measure.
+    """
+    path = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's place ``n``, from 0, in the order of some columns.
+
+    Sorted rows are written as a table first, so that places stay the same if a task runs again.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = written(ordered.withColumn("_at", F.monotonically_increasing_id()), "ordered").withColumn("_part", F.shiftright("_at", 33))
+    parts = rows.groupBy("_part").count()  # a row for each partition, so it can be broadcast
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_at") - F.shiftleft("_part", 33)
+    return rows.join(F.broadcast(parts), "_part").withColumn("n", place).drop("_part", "_at", "_before")

@@ -64,9 +64,9 @@ def _chunks(frame: pd.DataFrame, width: int) -> Iterator[pd.DataFrame]:
         yield frame.iloc[low:low + step]
 
 
-def build_cells(candidates: DataFrame, count: int) -> tuple[Cells, DataFrame]:
+def build_cells(candidates: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> tuple[Cells, DataFrame]:
     """Cells of ``candidates`` (``key``, ``point``, ``weight``), and the same rows with their ``cell``."""
-    pivots = min(MOST_PIVOTS, -(-count // CELL_ROWS))
+    pivots = min(MOST_PIVOTS, -(-count // cell_rows))
     picked = candidates.select("key", "point").orderBy(row_hash(F.col("key"), 7), "key").limit(pivots).collect()
     points = np.unique(np.array([row.point for row in picked], float), axis=0)
 
@@ -132,12 +132,14 @@ def _search(k: int, exclude_self: bool, weighted: bool, payload: Sequence[str]):
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: bool = False,
-            weighted: bool = False, payload: Sequence[str] = ()) -> DataFrame:
+            weighted: bool = False, payload: Sequence[str] = (), cell_rows: int = CELL_ROWS,
+            block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``query``, ``rank``, ``key``, ``square`` and ``payload``: the k nearest candidates of each query.
 
     Both tables have a long ``key``, a ``point`` (array of doubles without null or NaN) and a
     ``weight``. ``square`` is the squared distance; ties go to the smaller key. ``exclude_self``
-    leaves out candidates with the query's own key.
+    leaves out candidates with the query's own key. ``cell_rows`` and ``block_rows`` tune the size of
+    cells and of the blocks that meet in one task.
     """
     spark = candidates.sparkSession
     # Of equal rows only the smallest keys can be among the nearest, however many there are.
@@ -148,8 +150,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: boo
              *(candidates.schema[name] for name in payload)]
     if not count:
         return spark.createDataFrame([], T.StructType([*shape, T.StructField("rank", T.IntegerType())]))
-    cells, assigned = build_cells(candidates, count)
-    blocks = spark.createDataFrame([(n, int(-(-rows // BLOCK_ROWS))) for n, rows in enumerate(cells.rows)],
+    cells, assigned = build_cells(candidates, count, cell_rows)
+    blocks = spark.createDataFrame([(n, int(-(-rows // block_rows))) for n, rows in enumerate(cells.rows)],
                                    "cell int, blocks int")  # at most MOST_PIVOTS rows
 
     def search(asked: DataFrame, again: bool) -> DataFrame:
@@ -162,7 +164,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: boo
                     yield part.iloc[query].assign(cell=cell.astype(np.int32))
 
         sent = asked.mapInPandas(visits, T.StructType([*asked.schema, T.StructField("cell", T.IntegerType())])).persist()
-        asking = F.broadcast(sent.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("groups")).join(blocks, "cell"))
+        asking = F.broadcast(sent.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("groups")).join(blocks, "cell"))
         hashed = row_hash(F.col("key"), 11)
         each_block, each_group = F.sequence(F.lit(0), F.col("blocks") - 1), F.sequence(F.lit(0), F.col("groups") - 1)
         left = sent.join(asking, "cell").withColumn("_group", hashed % F.col("groups")).withColumn("_block", F.explode(each_block))

@@ -76,12 +76,17 @@ def kda_deathless_as_one(participants: DataFrame, stats: DataFrame, champs: Data
                .orderBy(F.col("avg_kda").desc_nulls_last(), F.col("champion").asc_nulls_last()))
 
 
+def win_percent() -> Column:
+    """Share of wins in percent; whole numbers are divided last, so that exact halves round up."""
+    return round_half_up(F.sum(flag_indicator("win")) * 100.0 / F.count(flag_indicator("win")), 2)
+
+
 def winrate_by_position(participants: DataFrame, stats: DataFrame, champs: DataFrame,
                         min_games: int = 50) -> DataFrame:
     """Win percentage per (champion, position) for groups with more than ``min_games``."""
     rows = star(participants, stats, champs, ["win"], ["position"])
     agg = grouped_metrics(rows, ["champion", "position"],
-                          {"winrate": round_half_up(F.avg(flag_indicator("win")) * 100.0, 2)},
+                          {"winrate": win_percent()},
                           min_games)
     return (agg.select("champion", "position", "games", "winrate")
                .orderBy(F.col("winrate").desc_nulls_last(), F.col("champion").asc_nulls_last(),
@@ -99,7 +104,7 @@ def champion_profile(participants: DataFrame, stats: DataFrame, champs: DataFram
                 ["win", "kills", "deaths", "assists", "goldearned", "totdmgtochamp"],
                 champion_filter=F.col("name") == F.lit(name))
     agg = grouped_metrics(rows, ["champion"], {
-        "winrate": round_half_up(F.avg(flag_indicator("win")) * 100.0, 2),
+        "winrate": win_percent(),
         "avg_kills": round_half_up(F.avg("kills"), 2),
         "avg_deaths": round_half_up(F.avg("deaths"), 2),
         "avg_assists": round_half_up(F.avg("assists"), 2),

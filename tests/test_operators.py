@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.operators import cluster, evaluate, linear, prepare, profile, stats, text
 from arenalytics.operators.neighbors import knn_join
+from arenalytics.operators.ward import cut_tree, ward_tree
 from arenalytics.operators.ordered import exact_quantiles
 
 
@@ -158,10 +159,55 @@ def test_squared_hinge_svm_matches_newton(spark):
     assert np.allclose(np.r_[w, b], v, rtol=1e-5, atol=1e-7)
 
 
-def test_ward_small_case():
-    m = cluster.ward_merge(np.array([[0.0], [1.0], [4.0], [6.0]]), np.ones(4))
-    assert m[:, 2] == pytest.approx([1.0, 2.0, math.sqrt(2) * 4.5])
-    assert list(cluster.cut_tree(m, 4, 2)) == [0, 0, 1, 1]
+def test_ward_small_case(spark):
+    rows = spark.createDataFrame([(n, x) for n, x in enumerate([0.0, 1.0, 4.0, 6.0])], "k long, x double")
+    tree, numbers = ward_tree(rows, ["x"], "k")
+    assert [r.height for r in tree.orderBy("step").collect()] == pytest.approx([1.0, 2.0, math.sqrt(2) * 4.5])
+    assert [r.cluster for r in cut_tree(tree, numbers, 2).orderBy("k").collect()] == [0, 0, 1, 1]
+
+
+def plain_ward(points):
+    """Heights and sizes of merges, joining the nearest pair of all every time."""
+    means, sizes, merges = list(points.astype(float)), [1.0] * len(points), []
+    while len(means) > 1:
+        m, w = np.array(means), np.array(sizes)
+        cost = 2 * w[:, None] * w / (w[:, None] + w) * ((m[:, None] - m) ** 2).sum(-1)
+        np.fill_diagonal(cost, np.inf)
+        one, other = sorted(np.unravel_index(cost.argmin(), cost.shape))
+        merges.append((math.sqrt(cost[one, other]), w[one] + w[other]))
+        means[one] = (m[one] * w[one] + m[other] * w[other]) / (w[one] + w[other])
+        sizes[one] += sizes[other]
+        del means[other], sizes[other]
+    return merges
+
+
+def test_ward_tree_in_rounds_equals_merging_one_pair_at_a_time(spark):
+    points = np.random.default_rng(3).normal(size=(300, 3)) * [1, 2, 3]
+    points[:3] = points[0]
+    rows = spark.createDataFrame([(5 * n, *map(float, p)) for n, p in enumerate(points)], "k long, a double, b double, c double")
+    tree, numbers = ward_tree(rows, ["a", "b", "c"], "k", in_memory=100)
+    found = tree.orderBy("step").collect()
+    assert np.allclose([(r.height, r["size"]) for r in found], plain_ward(points))
+    assert sorted(child for r in found for child in (r.left, r.right)) == list(range(598))
+    assert all(child < 299 + r.step for r in found for child in (r.left, r.right))
+    labels = {r.k: r.cluster for r in cut_tree(tree, numbers, 4).collect()}
+    assert len(labels) == 300 and set(labels.values()) == {0, 1, 2, 3}
+
+
+def test_ward_of_one_row(spark):
+    tree, numbers = ward_tree(spark.createDataFrame([(7, 1.0)], "k long, x double"), ["x"], "k")
+    assert tree.count() == 0 and [tuple(r) for r in cut_tree(tree, numbers, 3).collect()] == [(0, 7, 0)]
+
+
+def test_nearest_rows_among_many_equal_ones(spark):
+    points = np.round(np.random.default_rng(4).normal(size=(2500, 2)), 1)
+    points[:1200] = points[0]
+    rows = spark.createDataFrame([(n, *map(float, p)) for n, p in enumerate(points)], "k long, a double, b double")
+    found = knn_join(rows, rows.withColumnRenamed("k", "n"), ["a", "b"], 4, "k", "n", exclude_self=True)
+    squares = ((points[:, None] - points) ** 2).sum(-1)
+    np.fill_diagonal(squares, np.inf)
+    expected = {(q, r + 1, n) for q, row in enumerate(squares) for r, n in enumerate(np.argsort(row, kind="stable")[:4].tolist())}
+    assert {(r.k, r["rank"], r.n) for r in found.collect()} == expected
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
