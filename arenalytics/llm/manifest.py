@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from ..operators.ordered import numbered
 from .joins import sent_if_small
-from .ordering import numbered
 
 RUN = 8  # neighbouring digests that are hashed into one
 LEVELS = 4

@@ -14,8 +14,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..operators.ordered import numbered
 from .joins import sent_if_small
-from .ordering import numbered
 
 SHARD = 10_000  # distinct conversations in a shard
 IDS = 65_536  # width of the id ranges whose ids are joined into one text before hashing
