@@ -6,8 +6,8 @@ from any query to any row of the cell, without looking at the rows. A query firs
 nearest cells with enough rows; what it finds limits the second pass to cells that could hold
 something nearer. Large cells are cut into blocks, so no task holds an unbounded group.
 
-Rows may have weights. Then the distance is the rise in squared error if the two rows, seen as
-clusters of that many points at their means, became one; this is what Ward's method compares.
+Rows may have weights. Then the squared distance is twice the rise in squared error if the two rows,
+seen as clusters of that many points at their means, became one; this is what Ward's method compares.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def cells_to_search(points: np.ndarray, weights: np.ndarray, cells: Cells, least
                     limits: np.ndarray | None = None) -> np.ndarray:
     """Which cells each query searches: first the nearest ones that hold ``least`` rows together.
 
-    Given the squared distance up to which a row could still matter, the cells that may hold such
+    Given the distance up to which a row could still matter, the cells that may hold such
     a row, without the first ones.
     """
     squares = squared_distances(points, cells.points)
@@ -105,7 +105,8 @@ def cells_to_search(points: np.ndarray, weights: np.ndarray, cells: Cells, least
         plane = (squares * (1 - SLACK) - squares[np.arange(len(own)), own][:, None]) / (2 * between)
     ring = np.maximum(away - cells.far, cells.near - away) - SLACK * (away + cells.far)
     bound = np.maximum(np.where(between > 0, np.maximum(ring, plane), ring), 0)
-    bound = bound ** 2 * (joined_error(weights[:, None], cells.weight) if weighted else 1)
+    if weighted:
+        bound *= np.sqrt(joined_error(weights[:, None], cells.weight))
     return (bound <= limits[:, None]) & ~first & (cells.rows > 0)
 
 
@@ -115,18 +116,19 @@ def _search(k: int, exclude_self: bool, weighted: bool, payload: Sequence[str]):
         points, keys, weights = _matrix(candidates), candidates["key"].to_numpy(), candidates["weight"].to_numpy()
         found = []
         for part in _chunks(queries, len(candidates)) if len(candidates) else ():
-            squares = squared_distances(_matrix(part), points)
+            away = squared_distances(_matrix(part), points)
             if weighted:
-                squares *= joined_error(part["weight"].to_numpy()[:, None], weights)
+                away *= joined_error(part["weight"].to_numpy()[:, None], weights)
+            away = np.sqrt(away)
             if exclude_self:
-                squares[part["key"].to_numpy()[:, None] == keys] = np.inf
-            most = np.minimum(part["most"].to_numpy(), np.partition(squares, k - 1, axis=1)[:, k - 1] if k < len(keys) else np.inf)
-            query, candidate = np.nonzero((squares <= most[:, None]) & np.isfinite(squares))
+                away[part["key"].to_numpy()[:, None] == keys] = np.inf
+            most = np.minimum(part["most"].to_numpy(), np.partition(away, k - 1, axis=1)[:, k - 1] if k < len(keys) else np.inf)
+            query, candidate = np.nonzero((away <= most[:, None]) & np.isfinite(away))
             found.append(pd.DataFrame({"query": part["key"].to_numpy()[query], "key": keys[candidate],
-                                       "square": squares[query, candidate], "at": candidate}))
+                                       "distance": away[query, candidate], "at": candidate}))
         if not found:
-            return pd.DataFrame({name: [] for name in ["query", "key", "square", *payload]})
-        best = pd.concat(found).sort_values(["query", "square", "key"]).groupby("query").head(k)
+            return pd.DataFrame({name: [] for name in ["query", "key", "distance", *payload]})
+        best = pd.concat(found).sort_values(["query", "distance", "key"]).groupby("query").head(k)
         return best.drop(columns="at").assign(**{name: candidates[name].to_numpy()[best["at"]] for name in payload})
     return run
 
@@ -134,10 +136,10 @@ def _search(k: int, exclude_self: bool, weighted: bool, payload: Sequence[str]):
 def nearest(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: bool = False,
             weighted: bool = False, payload: Sequence[str] = (), cell_rows: int = CELL_ROWS,
             block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``query``, ``rank``, ``key``, ``square`` and ``payload``: the k nearest candidates of each query.
+    """``query``, ``rank``, ``key``, ``distance`` and ``payload``: the k nearest candidates of each query.
 
     Both tables have a long ``key``, a ``point`` (array of doubles without null or NaN) and a
-    ``weight``. ``square`` is the squared distance; ties go to the smaller key. ``exclude_self``
+    ``weight``. Ties go to the smaller key. ``exclude_self``
     leaves out candidates with the query's own key. ``cell_rows`` and ``block_rows`` tune the size of
     cells and of the blocks that meet in one task.
     """
@@ -146,7 +148,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: boo
     equals = Window.partitionBy("point", "weight").orderBy("key")
     candidates = candidates.withColumn("_n", F.row_number().over(equals)).where(F.col("_n") <= k + exclude_self).drop("_n").persist()
     count = candidates.count()
-    shape = [T.StructField("query", T.LongType()), T.StructField("key", T.LongType()), T.StructField("square", T.DoubleType()),
+    shape = [T.StructField("query", T.LongType()), T.StructField("key", T.LongType()), T.StructField("distance", T.DoubleType()),
              *(candidates.schema[name] for name in payload)]
     if not count:
         return spark.createDataFrame([], T.StructType([*shape, T.StructField("rank", T.IntegerType())]))
@@ -179,8 +181,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: boo
 
     asked = queries.select("key", "point", "weight")
     first = search(asked.withColumn("most", F.lit(float("inf"))), False).checkpoint()
-    limits = first.groupBy("query").agg(F.sort_array(F.collect_list("square")).alias("_found"))  # k for each block searched
+    limits = first.groupBy("query").agg(F.sort_array(F.collect_list("distance")).alias("_found"))  # k for each block searched
     limits = limits.select(F.col("query").alias("key"), F.coalesce(F.try_element_at("_found", F.lit(k)), F.lit(1e300)).alias("most"))
     second = search(asked.join(limits, "key"), True)
-    order = F.row_number().over(Window.partitionBy("query").orderBy("square", "key"))
+    order = F.row_number().over(Window.partitionBy("query").orderBy("distance", "key"))
     return first.unionByName(second).withColumn("rank", order).where(F.col("rank") <= k)

@@ -204,9 +204,9 @@ def test_nearest_rows_among_many_equal_ones(spark):
     points[:1200] = points[0]
     rows = spark.createDataFrame([(n, *map(float, p)) for n, p in enumerate(points)], "k long, a double, b double")
     found = knn_join(rows, rows.withColumnRenamed("k", "n"), ["a", "b"], 4, "k", "n", exclude_self=True)
-    squares = ((points[:, None] - points) ** 2).sum(-1)
-    np.fill_diagonal(squares, np.inf)
-    expected = {(q, r + 1, n) for q, row in enumerate(squares) for r, n in enumerate(np.argsort(row, kind="stable")[:4].tolist())}
+    away = np.sqrt(((points[:, None] - points) ** 2).sum(-1))
+    np.fill_diagonal(away, np.inf)
+    expected = {(q, r + 1, n) for q, row in enumerate(away) for r, n in enumerate(np.argsort(row, kind="stable")[:4].tolist())}
     assert {(r.k, r["rank"], r.n) for r in found.collect()} == expected
 
 
