@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import HASH_SPACE, row_hash
+from .extra_trees import fit_extra_trees
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
@@ -215,14 +216,10 @@ def random_forest_classifier(train: DataFrame, features: Sequence[str], label: s
 
 
 def regressor(kind: str, label: str, seed: int = 42, trees: int = 200):
-    """The tree-ensemble regressors: 'random_forest', 'extra_trees' (no bootstrap,
-    random feature subsets) and 'boosted_trees'."""
+    """MLlib's tree ensembles: 'random_forest' (bootstrapped trees) and 'boosted_trees'."""
     if kind == "random_forest":
         return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, seed=seed,
                                      featureSubsetStrategy="all", maxDepth=10, bootstrap=True)
-    if kind == "extra_trees":
-        return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, seed=seed,
-                                     featureSubsetStrategy="onethird", maxDepth=10, bootstrap=False)
     if kind == "boosted_trees":
         return GBTRegressor(featuresCol="features", labelCol=label, maxIter=50, maxDepth=3, stepSize=0.1,
                             seed=seed, subsamplingRate=0.8)
@@ -231,6 +228,9 @@ def regressor(kind: str, label: str, seed: int = 42, trees: int = 200):
 
 def fit_regressor(kind: str, train: DataFrame, features: Sequence[str], label: str, seed: int = 42,
                   trees: int = 200):
+    """Fit a 'random_forest', 'boosted_trees' or 'extra_trees' (random thresholds, no bootstrap)."""
+    if kind == "extra_trees":
+        return fit_extra_trees(train, features, label, trees, seed=seed)
     data = assemble(train, features).select("features", F.col(label).cast("double").alias(label))
     return regressor(kind, label, seed, trees).fit(data)
 

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import round_half_up
 from ..operators import evaluate, models
-from ..operators.relational import align_columns
+from ..operators.extra_trees import fit_extra_trees
+from ..operators.prepare import merge_shards
+from ..operators.relational import align_columns, drop_missing, split_random
+from ..session import fresh_folder
+from ..sources.tables import read_tables
 from . import match_reports
 from .win_model import model_name, model_store
 
@@ -103,3 +107,24 @@ def train_and_predict_damage_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train and store the baseline model, then predict with the stored copy."""
     train_damage_model_job(spark, folder).collect()
     return predict_damage_job(spark, folder)
+
+
+PLAYER_FEATURES = ["kills", "deaths", "assists", "goldearned"]
+
+
+def extra_trees_damage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Damage of every participant as extremely randomised trees predict it; a fifth of the rows is held out.
+
+    The fitted model is stored, and its splits are written as a table.
+    """
+    t = read_tables(spark, folder, ["stats1", "stats2"])
+    columns = ["id", *PLAYER_FEATURES, "totdmgtochamp"]
+    rows = drop_missing(merge_shards(t["stats1"].select(columns), t["stats2"].select(columns)), columns[1:])
+    rows = split_random(rows, "id", 0.2).withColumn("held_out", F.col("side") == "test").persist()
+    train = rows.where(~F.col("held_out"))
+    if train.isEmpty():
+        return rows.select("id", "held_out", F.lit(None).cast("double").alias("prediction"))
+    model = fit_extra_trees(train, PLAYER_FEATURES, "totdmgtochamp")
+    model_store(spark).save(model_name("extra_trees", folder), model)
+    model.splits(spark).write.parquet(fresh_folder(spark, "extra-trees-splits"))
+    return model.transform(rows).select("id", "held_out", "prediction")
