@@ -68,6 +68,7 @@ class MergeRules:
         self.lookahead = self._reach(pairs, suffix)
         for (left, right), new in zip(pairs, self.made):
             self.size[new] = self.size[vocabulary[left]] + self.size[vocabulary[right]]
+        self.size = self.size.astype(np.int32)
         self._fill(np.array([(vocabulary[left] << 20) + vocabulary[right] for left, right in pairs], np.int64))
 
     @staticmethod

@@ -28,8 +28,9 @@ READ_IDS = 65_536  # ids turned into text at a time
 
 
 @lru_cache(maxsize=1)
-def _parts(tokenizer: str) -> tuple[Tokenizer, MergeRules]:
-    return Tokenizer.from_str(tokenizer), MergeRules(tokenizer)
+def _rules(tokenizer: str) -> MergeRules:
+    """Kept between tasks; the library's own object takes four times the memory and is quickly made again."""
+    return MergeRules(tokenizer)
 
 
 # Words of these characters are cut here; the library, which takes far longer, cuts the others.
@@ -47,7 +48,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer: str):
-        self.library, self.rules = _parts(tokenizer)
+        self.library, self.rules = Tokenizer.from_str(tokenizer), _rules(tokenizer)
         self.to_bytes = str.maketrans({letter: chr(byte) for byte, letter in byte_letters().items()})
         probe = ["Don't", "12x,", "#a'REÉ×ß", "\x1f.\x00"]
         if any((own != other).any() for own, other in zip(self._cut_latin(probe), self._cut(probe))):

@@ -37,8 +37,9 @@ PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]
 
 
 @lru_cache(maxsize=1)
-def _parts(vocabulary: str) -> tuple[Tokenizer, MergeRules]:
-    return Tokenizer.from_str(vocabulary), MergeRules(vocabulary)
+def _rules(vocabulary: str) -> MergeRules:
+    """Kept between tasks; the library's own object takes four times the memory and is quickly made again."""
+    return MergeRules(vocabulary)
 
 
 class Encoder:
@@ -51,7 +52,7 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: str):
-        self.tokenizer, self.rules = _parts(vocabulary)
+        self.tokenizer, self.rules = Tokenizer.from_str(vocabulary), _rules(vocabulary)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
