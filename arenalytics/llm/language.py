@@ -85,7 +85,8 @@ def language_column(text: Column, profiles: pd.DataFrame, size: int = PROFILE) -
         for texts in batches:
             yield pd.DataFrame([predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return predicted(text)
+    # Spark would run it again for every use of its result, in a Python worker of its own.
+    return predicted.asNondeterministic()(text)
 
 
 def identify_language(docs: DataFrame, training: Column, size: int = PROFILE) -> DataFrame:
