@@ -24,6 +24,7 @@ from .words import hashed_words, mix, owners, text_blocks
 BANDS, ROWS = 40, 7  # a pair at similarity 0.8 shares no band with probability 0.00008
 GROUP_TEXTS, GROUP_CHARS = 256, 2_000_000  # texts compared with each other in one task: two such blocks
 STEP = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_CHARS = 500_000  # text whose signatures are computed together
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +85,7 @@ def signatures(shingle: np.ndarray, text: np.ndarray, counts: np.ndarray, texts:
 
 
 def _signed(frames: Iterator[pd.DataFrame], width: int, bands: int, rows: int) -> Iterator[pd.DataFrame]:
-    for block in text_blocks(frames):
+    for block in text_blocks(frames, most=BLOCK_CHARS):
         texts = len(block)
         hashes, bounds = hashed_words(block["text"])
         lengths = np.diff(bounds)

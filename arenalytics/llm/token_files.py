@@ -126,7 +126,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, block
         held = 0
         end = np.array([end_id], "<u4").tobytes()
         encoder = Encoder(vocabulary)
-        for part in text_blocks(frames):
+        for part in text_blocks(frames, most=1_000_000):
             for doc_id, own in zip(part["doc_id"], encoder.encode(part["text"].fillna("").tolist())):
                 ids.append(doc_id)
                 encoded.append(own + end)
