@@ -43,9 +43,10 @@ class Cells:
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(a), len(b)))
+    total, gap = np.zeros((2, len(a), len(b)))
     for column in range(a.shape[1]):
-        total += (a[:, column, None] - b[None, :, column]) ** 2
+        np.subtract(a[:, column, None], b[None, :, column], out=gap)
+        total += np.multiply(gap, gap, out=gap)
     return total
 
 

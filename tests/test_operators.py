@@ -3,12 +3,13 @@
 import math
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arenalytics.operators import cluster, evaluate, linear, prepare, profile, stats, text
+from arenalytics.operators import cluster, evaluate, linear, models, prepare, profile, stats, text
 from arenalytics.operators.neighbors import knn_join
 from arenalytics.operators.ward import cut_tree, ward_tree
 from arenalytics.operators.ordered import exact_quantiles
@@ -80,6 +81,19 @@ def test_cluster_indices_small_case(spark):
     assert cluster.davies_bouldin(df, ["x"], "c").first().score == pytest.approx(1 / 3)
 
 
+def test_kernel_features_take_little_memory():
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(10_000, 100))
+    marks, proj = models.nystrom_map(points[:256], 0.01)
+    tracemalloc.start()
+    got = models.rbf_features(points, marks, proj, 0.01)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
+    squares = ((points[:20, None] - marks) ** 2).sum(axis=2)
+    assert got[:20] == pytest.approx(np.exp(-0.01 * squares) @ proj)
+
+
 def test_tfidf_small_case(spark):
     docs = spark.createDataFrame([(1, ["aaa", "bbb"]), (2, ["aaa"])], "d int, tokens array<string>")
     vocab = text.vocabulary(docs, ["d"], size=100)
