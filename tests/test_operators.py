@@ -81,6 +81,17 @@ def test_cluster_indices_small_case(spark):
     assert cluster.davies_bouldin(df, ["x"], "c").first().score == pytest.approx(1 / 3)
 
 
+def test_summed_distances_take_little_memory():
+    rng = np.random.default_rng(3)
+    points, groups = rng.normal(size=(10_000, 8)), [rng.normal(size=(2500, 8)), rng.normal(size=(7, 8))]
+    tracemalloc.start()
+    got = cluster.summed_distances(points, groups)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+    assert got[:50] == pytest.approx(np.stack([np.linalg.norm(points[:50, None] - g, axis=2).sum(axis=1) for g in groups], axis=1))
+
+
 def test_kernel_features_take_little_memory():
     rng = np.random.default_rng(5)
     points = rng.normal(size=(10_000, 100))
