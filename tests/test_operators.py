@@ -92,6 +92,16 @@ def test_summed_distances_take_little_memory():
     assert got[:50] == pytest.approx(np.stack([np.linalg.norm(points[:50, None] - g, axis=2).sum(axis=1) for g in groups], axis=1))
 
 
+def test_means_of_nearest_rows(spark):
+    rng = np.random.default_rng(4)
+    points, centers = rng.normal(size=(500, 2)), np.array([[0.0, 0.0], [1.0, 1.0], [90.0, 90.0]])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in points], "a double, b double")
+    own = np.linalg.norm(points[:, None] - centers, axis=2).argmin(axis=1)
+    means, sizes = cluster._means(df, ["a", "b"], centers)
+    assert sizes.tolist() == np.bincount(own, minlength=3).tolist()
+    assert means[:2] == pytest.approx(np.stack([points[own == c].mean(axis=0) for c in (0, 1)]))
+
+
 def test_kernel_features_take_little_memory():
     rng = np.random.default_rng(5)
     points = rng.normal(size=(10_000, 100))
