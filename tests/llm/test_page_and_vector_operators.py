@@ -1,9 +1,12 @@
 """Pages, urls and vectors against small known answers and brute force."""
 
+import time
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from arenalytics.llm.hash_forest import nearest_neighbours
+from arenalytics.llm.hash_forest import nearest_neighbours, search_shard
 from arenalytics.llm.main_text import extract_main_text, main_text
 from arenalytics.llm.url_filter import Rule, build_cascade, in_cascade, judge_urls
 
@@ -91,3 +94,13 @@ def test_neighbours_against_brute_force(spark):
     assert sorted(got["query_id"].unique()) == list(range(0, 3000, 50)) and hits >= 0.9 * 5 * 60
     assert got[got["query_id"] == 0].sort_values("rank")["vec_id"].tolist() == [50, 51, 52, 53, 54]
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_search_of_a_full_shard_is_quick():
+    matrix = np.random.default_rng(6).normal(size=(10_000, 32))
+    shard = pd.DataFrame({"vec_id": range(10_000), "vector": list(matrix)})
+    start = time.thread_time()
+    found = search_shard(shard.iloc[:300], shard, 5)
+    assert time.thread_time() - start < 2.5
+    unit = matrix / np.linalg.norm(matrix, axis=1)[:, None]
+    assert len(found) == 1500 and np.allclose(found["score"], (unit[found["query_id"]] * unit[found["vec_id"]]).sum(axis=1))
