@@ -6,6 +6,8 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 from arenalytics.llm.byte_pairs import MergeRules
 from arenalytics.llm.manifest import build_manifest, folded_root, row_digest
 from arenalytics.llm.prefix_trie import prefix_nodes
-from arenalytics.llm.text_tokens import TextDecoder, decode_ids, encode_texts
+from arenalytics.llm.text_tokens import TextDecoder, _blocks, decode_ids, encode_texts
 
 
 def digest(*parts):
@@ -122,3 +124,9 @@ def test_characters_cut_between_runs_of_ids_are_joined():
     decoder = TextDecoder(vocabulary)
     assert "".join(decoder.stream([n] for n in ids)) == "日本語 é😀"
     assert decoder.decode(np.array(ids[:1])) == "日" or "�" in decoder.decode(np.array(ids[:1]))
+
+
+def test_little_text_is_encoded_at_a_time():
+    texts = pa.RecordBatch.from_pydict({"text": [b"a" * 100_000] * 50 + [None]})
+    blocks = list(_blocks([texts], "text", pc.binary_length))
+    assert sum(block.num_rows for block in blocks) == 51 and max(block.num_rows for block in blocks) <= 20
