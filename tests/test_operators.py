@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arenalytics.operators import cluster, evaluate, linear, models, prepare, profile, stats, text
+from arenalytics.operators.boxes import Cuts, Packet
 from arenalytics.operators.neighbors import knn_join
 from arenalytics.operators.ward import cut_tree, ward_tree
 from arenalytics.operators.ordered import exact_quantiles
@@ -245,6 +246,19 @@ def test_nearest_rows_among_many_equal_ones(spark):
     assert {(r.k, r["rank"], r.n) for r in found.collect()} == expected
 
 
+def test_queries_reach_only_boxes_near_them():
+    points = np.random.default_rng(6).normal(size=(20_000, 3))
+    cells = Cuts(points[:4000], 6).cells(points)
+    boxes = [points[cells == n] for n in range(64)]
+    low, high = (np.array([edge(box, axis=0) for box in boxes]) for edge in (np.min, np.max))
+    away = np.sqrt(((points[:64, None] - points) ** 2).sum(-1))
+    limits = np.sort(away, axis=1)[:, 5]
+    reached = Packet(points[:64], np.arange(64), np.ones(64), limits).reached(low, high, np.ones(64), False)
+    query, near = np.nonzero(away <= limits[:, None])
+    assert reached[query, cells[near]].all()
+    assert reached.mean() < 0.1
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     from arenalytics.sources.csv import read_csv_typed, write_csv
     # made-up rows with separators, quotes, line breaks, blanks, Unicode and NULLs
