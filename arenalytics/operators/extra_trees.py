@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHUNK = 8192  # rows whose nodes in all trees are held at a time
+CHUNK = 2048  # rows whose nodes in all trees are held at a time
 
 
 class ExtraTreesModel:
@@ -91,56 +91,55 @@ def fit_extra_trees(train: DataFrame, features: Sequence[str], label: str, trees
     model.value[:, 0] = center
     random = np.random.default_rng(seed)
 
-    def grouped(figures, columns: list[str], combine) -> pd.DataFrame:
-        """Figures of each chunk of rows, combined for each ``slot`` (a node of a tree, or one of its sides)."""
+    def grouped(add, width: int, columns: list[str], combine) -> pd.DataFrame:
+        """Figures of each ``slot`` (a node of a tree, or one of its sides), added up within a task and then over all."""
         schema = T.StructType([T.StructField("slot", T.LongType()), *(T.StructField(c, T.DoubleType()) for c in columns)])
 
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            figures = np.full((len(columns), width), np.inf if combine is F.min else 0.0)
             for frame in frames:
+                points, labels = (np.stack(frame["point"].to_numpy()) if len(frame) else np.zeros((0, count))), frame["label"].to_numpy() - center
                 for low in range(0, len(frame), CHUNK):
-                    part = frame.iloc[low:low + CHUNK]
-                    yield figures(np.stack(part["point"].to_numpy()), part["label"].to_numpy() - center)
+                    add(figures, points[low:low + CHUNK], labels[low:low + CHUNK])
+            used = np.flatnonzero(np.isfinite(figures[0]) if combine is F.min else figures[0])
+            yield pd.DataFrame(figures[:, used].T, columns=columns).assign(slot=used)
         return rows.mapInPandas(run, schema).groupBy("slot").agg(*[combine(c).alias(c) for c in columns]).toPandas()
 
+    lows = [f"low{n}" for n in range(count)] + [f"high{n}" for n in range(count)]
     for level in range(depth):
         first, width = 2 ** level - 1, 2 ** level
 
-        def slots(points: np.ndarray) -> np.ndarray:
-            """Number of each row's node among those of this level in all trees, or -1 if the row ended above."""
-            nodes = model.nodes(points, level) - first
-            return np.where(nodes >= 0, nodes + np.arange(trees) * width, -1)
-
-        def ranges(points: np.ndarray, _: np.ndarray) -> pd.DataFrame:
-            own = slots(points)
-            row, tree = np.nonzero(own >= 0)
-            order = np.argsort(own[row, tree], kind="stable")
-            own, row = own[row, tree][order], row[order]
-            starts = np.flatnonzero(np.diff(own, prepend=-1))
-            if not len(starts):
-                return pd.DataFrame({name: [] for name in ["slot", *lows]})
-            values = np.concatenate([points[row], -points[row]], axis=1)
-            return pd.DataFrame(np.minimum.reduceat(values, starts, axis=0), columns=lows).assign(slot=own[starts])
-
-        lows = [f"low{n}" for n in range(count)] + [f"high{n}" for n in range(count)]
-        found = grouped(ranges, lows, F.min)
+        def ranges(figures: np.ndarray, points: np.ndarray, _: np.ndarray) -> None:
+            # Rows sorted by their node in each tree; those that ended above come first, as node 0.
+            own = np.maximum(model.nodes(points, level).T - first + 1, 0).astype(np.min_scalar_type(width))
+            row = np.argsort(own, axis=1, kind="stable")
+            slot = (np.take_along_axis(own, row, axis=1) + np.arange(trees)[:, None] * (width + 1)).ravel()
+            starts = np.flatnonzero(np.diff(slot, prepend=-1))
+            tree, node = np.divmod(slot[starts], width + 1)
+            going, at = node > 0, (tree * width + node - 1)[node > 0]
+            for n in range(count):
+                values = points[:, n][row.ravel()]
+                figures[n, at] = np.minimum(figures[n, at], np.minimum.reduceat(values, starts)[going])
+                figures[count + n, at] = np.minimum(figures[count + n, at], -np.maximum.reduceat(values, starts)[going])
+
+        found = grouped(ranges, trees * width, lows, F.min)
         if found.empty:
             break
         low, high = np.full((2, trees * width, count), np.nan)
         low[found["slot"]], high[found["slot"]] = found[lows[:count]], -found[lows[count:]]
         drawn = low + random.random(low.shape) * (high - low)
 
-        def sides(points: np.ndarray, labels: np.ndarray) -> pd.DataFrame:
-            own = slots(points)
-            row, tree = np.nonzero(own >= 0)
-            own, parts = own[row, tree], []
-            for n in range(count):  # slots of the sides: (node, feature, left or right)
-                side = (own * count + n) * 2 + (points[row, n] > drawn[own, n])
-                sums = [np.bincount(side, weights, trees * width * count * 2) for weights in (None, labels[row], labels[row] ** 2)]
-                used = np.flatnonzero(sums[0])
-                parts.append(pd.DataFrame({"slot": used, "rows": sums[0][used].astype(float), "sum": sums[1][used], "squares": sums[2][used]}))
-            return pd.concat(parts)
-
-        found = grouped(sides, ["rows", "sum", "squares"], F.sum)
+        def sides(figures: np.ndarray, points: np.ndarray, labels: np.ndarray) -> None:
+            nodes = model.nodes(points, level) - first
+            row, tree = np.nonzero(nodes >= 0)
+            own, label = nodes[row, tree] + tree * width, labels[row]
+            by_side = figures.reshape(3, trees * width, count, 2)
+            for n in range(count):
+                side = own * 2 + (points[:, n][row] > drawn[:, n][own])
+                for figure, weights in enumerate((None, label, label ** 2)):
+                    by_side[figure, :, n] += np.bincount(side, weights, trees * width * 2).reshape(-1, 2)
+
+        found = grouped(sides, trees * width * count * 2, ["rows", "sum", "squares"], F.sum)
         sums = np.zeros((3, trees * width * count * 2))
         sums[:, found["slot"]] = found[["rows", "sum", "squares"]].T
         held, total, squares = sums.reshape(3, trees * width, count, 2)
