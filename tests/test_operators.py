@@ -4,13 +4,14 @@ import math
 import os
 import tempfile
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from arenalytics.operators import cluster, evaluate, linear, models, prepare, profile, stats, text
-from arenalytics.operators.boxes import Cuts, Packet
+from arenalytics.operators.boxes import Block, Cuts, Packet
 from arenalytics.operators.neighbors import knn_join
 from arenalytics.operators.ward import cut_tree, ward_tree
 from arenalytics.operators.ordered import exact_quantiles
@@ -230,6 +231,14 @@ def test_ward_tree_in_rounds_equals_merging_one_pair_at_a_time(spark):
     assert len(labels) == 300 and set(labels.values()) == {0, 1, 2, 3}
 
 
+def test_weighted_search_of_a_block_whose_leaves_are_all_too_far():
+    points, ones = np.array([[0.0, 9.0], [0.0, 8.0], [9.0, 0.0], [8.0, 0.0]]), np.ones(4)
+    row = SimpleNamespace(key=np.arange(4).tobytes(), weight=ones.tobytes(), point=points.tobytes(), leaves=np.array([2, 2]).tobytes())
+    packet = Packet(np.array([[1.5, 1.5]]), np.array([9]), ones[:1], np.array([1.0]))
+    assert packet.reached(points.min(axis=0, keepdims=True), points.max(axis=0, keepdims=True), ones[:1], True).all()
+    assert [len(found) for found in Block(row, True, True).search(packet, 1)] == [0, 0, 0]
+
+
 def test_ward_of_one_row(spark):
     tree, numbers = ward_tree(spark.createDataFrame([(7, 1.0)], "k long, x double"), ["x"], "k")
     assert tree.count() == 0 and [tuple(r) for r in cut_tree(tree, numbers, 3).collect()] == [(0, 7, 0)]
