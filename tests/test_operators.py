@@ -231,6 +231,15 @@ def test_ward_tree_in_rounds_equals_merging_one_pair_at_a_time(spark):
     assert len(labels) == 300 and set(labels.values()) == {0, 1, 2, 3}
 
 
+def test_ward_tree_of_many_small_groups(spark):
+    points = np.random.default_rng(5).normal(size=(400, 2)) ** 3  # dense in the middle, with a few far off
+    rows = spark.createDataFrame([(n, *map(float, p)) for n, p in enumerate(points)], "k long, a double, b double")
+    tree, _ = ward_tree(rows, ["a", "b"], "k", in_memory=150, group_rows=100)
+    found = tree.orderBy("step").collect()
+    assert np.allclose([(r.height, r["size"]) for r in found], plain_ward(points))
+    assert sorted(child for r in found for child in (r.left, r.right)) == list(range(798))
+
+
 def test_weighted_search_of_a_block_whose_leaves_are_all_too_far():
     points, ones = np.array([[0.0, 9.0], [0.0, 8.0], [9.0, 0.0], [8.0, 0.0]]), np.ones(4)
     row = SimpleNamespace(key=np.arange(4).tobytes(), weight=ones.tobytes(), point=points.tobytes(), leaves=np.array([2, 2]).tobytes())
